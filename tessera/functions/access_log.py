@@ -90,11 +90,6 @@ def status_class(status: Column | str) -> Column:
     return expr
 
 
-def class_position(cls: Column | str) -> Column:
-    """1-based report position of a status class."""
-    return F.array_position(F.array(*[F.lit(c) for c in STATUS_CLASSES]), cls).cast("int")
-
-
 def bytes_value(raw: Column | str) -> Column:
     """The size field as a number when it is only ASCII digits, else NULL."""
     raw = F.col(raw) if isinstance(raw, str) else raw

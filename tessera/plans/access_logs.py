@@ -176,12 +176,14 @@ def log_status_code_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- class counts
 
-def class_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def class_counts(lines: DataFrame, catalog: DataFrame,
+                 position_col: str | None = None) -> DataFrame:
     """Catalogued requests per status class: five rows, zeros included."""
     counted = status_counts(lines, matched_only=True).join(known_statuses(catalog), "status",
                                                            "inner")
     return totals_by_category(counted, "status_class", al.STATUS_CLASSES,
-                              {"requests": F.col("n")}, "status_class")
+                              {"requests": F.col("n")}, "status_class",
+                              position_col=position_col)
 
 
 def log_status_class_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -195,12 +197,14 @@ def status_report(lines: DataFrame, catalog: DataFrame, show: bool = True) -> Da
     With ``show`` the five lines are printed; the returned DataFrame holds them as
     rows (position, status_class, requests, report_line).
     """
-    counts = class_counts(lines, catalog)
-    label = F.element_at(F.array(*[F.lit(x) for x in al.REPORT_LABELS]),
-                         al.class_position("status_class"))
-    report = counts.select(al.class_position("status_class").alias("position"),
-                           "status_class", "requests",
-                           F.format_string("%s : %d", label, F.col("requests"))
+    counts = class_counts(lines, catalog, position_col="position")
+    label = None
+    for cls, text in zip(al.STATUS_CLASSES, al.REPORT_LABELS):
+        cond = F.col("status_class") == cls
+        label = F.when(cond, text) if label is None else label.when(cond, text)
+    report = counts.select(F.col("position").cast("int").alias("position"), "status_class",
+                           "requests",
+                           F.concat(label, F.lit(" : "), F.col("requests").cast("string"))
                            .alias("report_line"))
     if show:
         for row in report.orderBy("position").collect():
