@@ -312,3 +312,30 @@ def log_error_rate_by_ip(spark: SparkSession, tables: str) -> DataFrame:
                        F.col("ip").isNotNull())
     share = (F.col("client_errors") + F.col("server_errors")) / F.col("requests")
     return per_ip.withColumn("error_share", share.cast("double"))
+
+
+# ---------------------------------------------------------------- per-line status
+
+def log_status_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """Every access-log row with its status code, NULL when the line does not match."""
+    status = F.nullif(al.log_status("line"), F.lit(""))
+    return access_lines(spark, tables).select("log_file", "line_no", status.alias("status"))
+
+
+def log_observed_counters(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the catalogued lines with their class and, in the same pass, count them per
+    class as named metrics of the write (a Spark ``Observation``).
+
+    The counters come back with the write itself, so no second scan is needed; they
+    are returned as five rows (status_class, requests), zeros included.
+    """
+    from pyspark.sql import Observation
+
+    observation = Observation("status_class_counters")
+    joined = catalog_join(access_lines(spark, tables), status_catalog(spark, tables))
+    metrics = [F.count_if(F.col("status_class") == c).alias(c) for c in al.STATUS_CLASSES]
+    joined.observe(observation, *metrics).write.parquet(
+        out or run_dir(spark, "log_observed_counters"))
+    counters = observation.get
+    rows = [(c, int(counters.get(c, 0) or 0)) for c in al.STATUS_CLASSES]
+    return spark.createDataFrame(rows, "status_class string, requests bigint")

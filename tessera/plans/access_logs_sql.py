@@ -122,3 +122,8 @@ LOG_FILES_READ = """SELECT CASE WHEN suffix(line, chr(13)) THEN substr(line, 1,
   ELSE line END AS line FROM access_lines"""
 
 LOG_STREAM_STATUS_CLASS_COUNTS = LOG_STATUS_CLASS_COUNTS
+
+LOG_STATUS_EXTRACT = f"""SELECT log_file, line_no, nullif(regexp_extract(line, '{_P}', 6), '') AS status
+FROM access_lines"""
+
+LOG_OBSERVED_COUNTERS = f"SELECT status_class, requests FROM ({LOG_STATUS_CLASS_COUNTS}) t"

@@ -201,3 +201,9 @@ def battles_duplicate_entries(spark: SparkSession, tables: str) -> DataFrame:
     g = groups.select(*[F.col(c).alias(f"_g_{c}") for c in content], "first_number")
     cond = [b[c].eqNullSafe(g[f"_g_{c}"]) for c in content]
     return b.join(g, cond, "inner").select("battle_number", "first_number")
+
+
+def battles_project(spark: SparkSession, tables: str) -> DataFrame:
+    """Number, year and both kings of every battle (column pruning reaches the scan)."""
+    return battle_records(spark, tables).select("battle_number", "year", "attacker_king",
+                                                "defender_king")

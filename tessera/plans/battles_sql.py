@@ -87,3 +87,5 @@ BATTLES_DUPLICATE_ENTRIES = f"""SELECT battle_number, first_number FROM (
          count(*) OVER (PARTITION BY {_CONTENT}) AS copies
   FROM battle_records) t
 WHERE copies > 1"""
+
+BATTLES_PROJECT = BATTLES_TYPED_SCAN

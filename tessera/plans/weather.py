@@ -351,3 +351,9 @@ def weather_table_layout(spark: SparkSession, tables: str, out: str | None = Non
     path = out or run_dir(spark, "weather_table_layout")
     write_layout(weather_latest_reading(spark, tables), path, overwrite=overwrite)
     return read_layout(spark, path)
+
+
+def weather_precip_project(spark: SparkSession, tables: str) -> DataFrame:
+    """Station, date and hourly precipitation of every valid message: the increments the
+    daily table adds up."""
+    return parsed_feed(spark, tables).select("wsid", "year", "month", "day", "one_hour_precip")

@@ -153,3 +153,5 @@ FROM stored_daily_precip s FULL OUTER JOIN ({WEATHER_DAILY_PRECIP_COUNTER}) c
   ON s.wsid = c.wsid AND s.year = c.year AND s.month = c.month AND s.day = c.day"""
 
 WEATHER_TABLE_LAYOUT = WEATHER_LATEST_READING
+
+WEATHER_PRECIP_PROJECT = f"SELECT wsid, year, month, day, one_hour_precip FROM {_PARSED} p"

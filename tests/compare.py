@@ -66,3 +66,14 @@ def assert_same_rows(df, con, sql: str, digits: int = 9, ordered: bool = False)
         extra = list((g - w).items())[:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
                              f"missing {missing}; unexpected {extra}")
+
+
+def write_tables(spark, folder, **tables) -> str:
+    """Write small hand-built tables as ``<name>.parquet`` folders; returns ``folder``.
+
+    Each value is ``(rows, schema)``.
+    """
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(
+            os.path.join(str(folder), f"{name}.parquet"))
+    return str(folder)
