@@ -9,8 +9,11 @@ A message value is UTF-8 text of comma-separated tokens, no header and no quotin
 Token 11 is read twice, as ``sky_condition_text`` (its text) and as
 ``one_hour_precip`` (its number), the way the readings table has always been loaded.
 Token 12 may be missing or empty and then counts as 0.0.  Tokens after 12 are ignored.
-Every check is a column expression, so parsing runs inside whole-stage code
-generation with no Python in the task.
+
+One regular expression checks the shape of the whole line (which tokens are integers,
+which are decimal numbers); the token values then come from plain casts.  Every check
+is a column expression, so parsing runs inside whole-stage code generation with no
+Python in the task.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLANKS = "[ \\t]*"
 # Integer token: optional sign and ASCII digits, blanks around allowed.
-INT_TOKEN = r"^[ \t]*([+-]?[0-9]+)[ \t]*$"
+INT_TOKEN = _BLANKS + "[+-]?[0-9]+" + _BLANKS
 # Decimal token: optional sign, fraction and exponent, or NaN / Infinity; blanks allowed.
-NUMBER_TOKEN = (r"^[ \t]*([+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
-                r"(?:[eE][+-]?[0-9]+)?))[ \t]*$")
+NUMBER_TOKEN = (_BLANKS + "[+-]?(?:NaN|Infinity|(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)"
+                "(?:[eE][+-]?[0-9]+)?)" + _BLANKS)
 
 MIN_TOKENS = 12
 # Precipitation must fit the exact decimal sums of the daily tables.
@@ -34,6 +38,19 @@ NUMBER_TOKENS = {"temperature": 5, "dewpoint": 6, "pressure": 7, "wind_speed": 9
                  "one_hour_precip": 11}
 
 
+def _line_shape() -> str:
+    kinds = {i: INT_TOKEN for i in INT_TOKENS.values()}
+    kinds.update({i: NUMBER_TOKEN for i in NUMBER_TOKENS.values()})
+    required = ",".join(kinds[i] for i in range(1, MIN_TOKENS))
+    optional = "(?:,(?:" + NUMBER_TOKEN + ")?(?:,[\\s\\S]*)?)?"
+    return "^[^,]*," + required + optional + "\\z"
+
+
+# A well-formed message: station id, the eleven typed tokens, an optional six-hour
+# precipitation (possibly empty) and anything after it.
+LINE_SHAPE = _line_shape()
+
+
 def message_line(value: Column | str = "msg_value") -> Column:
     """The message value bytes as UTF-8 text; NULL stays NULL, empty stays empty."""
     value = F.col(value) if isinstance(value, str) else value
@@ -51,39 +68,37 @@ def token(toks: Column, i: int) -> Column:
     return F.get(toks, i)
 
 
-def int_value(text: Column) -> Column:
-    """A 32-bit integer token's value, NULL when it is not one."""
-    return F.regexp_extract(text, INT_TOKEN, 1).try_cast("int")
-
-
-def number_value(text: Column) -> Column:
-    """A decimal token's value (NaN and Infinity included), NULL when it is not one."""
-    core = F.regexp_extract(text, NUMBER_TOKEN, 1)
-    return F.when(core != "", core.try_cast("double"))
+def well_formed(line: Column | str = "line") -> Column:
+    line = F.col(line) if isinstance(line, str) else line
+    return line.rlike(LINE_SHAPE)
 
 
 def reading_fields(toks: Column) -> dict[str, Column]:
-    """The typed reading fields of a token array, NULL where a token does not parse."""
+    """The typed reading fields of a token array.
+
+    Values are exact for a well-formed line (the casts accept surrounding blanks);
+    an integer that does not fit 32 bits gives NULL.
+    """
     fields: dict[str, Column] = {"wsid": token(toks, 0)}
     for name, i in INT_TOKENS.items():
-        fields[name] = int_value(token(toks, i))
+        fields[name] = token(toks, i).try_cast("int")
     for name, i in NUMBER_TOKENS.items():
-        fields[name] = number_value(token(toks, i))
+        fields[name] = token(toks, i).try_cast("double")
     fields["sky_condition_text"] = token(toks, 11)
     six = token(toks, 12)
     fields["six_hour_precip"] = F.when(six.isNull() | (six == ""), F.lit(0.0)) \
-        .otherwise(number_value(six))
+        .otherwise(six.try_cast("double"))
     return fields
 
 
 def reject_reason(line: Column, toks: Column, fields: dict[str, Column]) -> Column:
     """NULL for a valid message, else 'too_few_fields' or 'bad_number'."""
-    numeric = [fields[n] for n in INT_TOKENS] + [fields[n] for n in NUMBER_TOKENS] + \
+    typed = [fields[n] for n in INT_TOKENS] + [fields[n] for n in NUMBER_TOKENS] + \
         [fields["six_hour_precip"]]
-    all_parsed = F.lit(True)
-    for c in numeric:
-        all_parsed = all_parsed & c.isNotNull()
+    all_typed = F.lit(True)
+    for c in typed:
+        all_typed = all_typed & c.isNotNull()
     precip = fields["one_hour_precip"]
     precip_ok = ~F.isnan(precip) & (F.abs(precip) < PRECIP_LIMIT)
     return (F.when(line.isNull() | (F.size(toks) < MIN_TOKENS), F.lit("too_few_fields"))
-            .when(~(all_parsed & precip_ok), F.lit("bad_number")))
+            .when(~(well_formed(line) & all_typed & precip_ok), F.lit("bad_number")))

@@ -53,13 +53,15 @@ def weather_message_values(spark: SparkSession, tables: str,
 
 def classify(values: DataFrame) -> DataFrame:
     """Each message line with its parsed fields and ``reason`` (NULL when valid)."""
-    toks = wx.tokens("line")
+    with_tokens = values.select(*POSITION, "line", wx.tokens("line").alias("_tokens"))
     fields = wx.reading_fields(F.col("_tokens"))
-    with_tokens = values.select(*POSITION, "line", toks.alias("_tokens"))
-    return with_tokens.select(
-        *POSITION, "line",
-        *[fields[c].alias(c) for c in READING_COLUMNS],
-        wx.reject_reason(F.col("line"), F.col("_tokens"), fields).alias("reason"))
+    # Fields first, then the reason over the field columns: each token is parsed once
+    # and the generated code stays small enough to compile.
+    typed = with_tokens.select(*POSITION, "line", "_tokens",
+                               *[fields[c].alias(c) for c in READING_COLUMNS])
+    reason = wx.reject_reason(F.col("line"), F.col("_tokens"),
+                              {c: F.col(c) for c in READING_COLUMNS})
+    return typed.select(*POSITION, "line", *READING_COLUMNS, reason.alias("reason"))
 
 
 def parse_messages(values: DataFrame) -> DataFrame:

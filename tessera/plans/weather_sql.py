@@ -5,7 +5,11 @@ checked with full-match patterns and cast with ``TRY_CAST``; "latest" is a
 ``row_number`` window; sums use ``fsum`` (compensated summation).
 """
 
-from tessera.functions.weather import INT_TOKEN, NUMBER_TOKEN
+# One token at a time: an integer, or a decimal number (NaN and Infinity included),
+# with blanks around; group 1 is the token without the blanks.
+INT_TOKEN = r"^[ \t]*([+-]?[0-9]+)[ \t]*$"
+NUMBER_TOKEN = (r"^[ \t]*([+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
+                r"(?:[eE][+-]?[0-9]+)?))[ \t]*$")
 
 _TOPICS = "('wx.isd.hourly', 'wx.isd.backfill')"
 
