@@ -19,13 +19,14 @@ from tessera.operators.rows import keep_rows
 from tessera.schemas import LOG_FIELDS
 from tessera.session import run_dir
 from tessera.sinks.tables import write_and_read
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 # ---------------------------------------------------------------- building blocks
 
 def access_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "access_lines")
+    """The log table, spread over all cores when stored as a few large row groups."""
+    return spread(read_table(spark, tables, "access_lines"))
 
 
 def status_catalog(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import MESSAGES
-from tessera.sources.tables import table_path
+from tessera.sources.tables import spread, table_path
 
 DEFAULT_TOPICS = "wx.isd.hourly,wx.isd.backfill"
 
@@ -42,7 +42,7 @@ def read_messages(spark: SparkSession, tables: str,
                   topics: str | Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
     """The stored ``weather_messages`` table, restricted to the subscribed topics."""
     messages = spark.read.parquet(table_path(tables, "weather_messages"))
-    return subscribe(messages.select(*MESSAGES.fieldNames()), topics)
+    return spread(subscribe(messages.select(*MESSAGES.fieldNames()), topics))
 
 
 def stream_messages(spark: SparkSession, location: str,

@@ -23,6 +23,22 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return spark.read.format(fmt).options(**(options or {})).load()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work (regex parsing) every core when the input is too coarse.
+
+    A large table arrives in thousands of splits and is returned unchanged.  A table
+    stored as a few large row groups would otherwise be parsed by a few tasks while
+    the other cores wait, so it is dealt round-robin over the default parallelism.
+    Streams are returned unchanged (their micro-batches are spread one by one).
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def check_columns(df: DataFrame, expected: T.StructType) -> None:
     """Raise when a column of ``expected`` is missing from ``df`` or has another type.
 

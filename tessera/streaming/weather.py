@@ -32,6 +32,7 @@ from tessera.schemas import DAY_KEY, HOUR_KEY, MESSAGE_ORDER, READING_COLUMNS, R
 from tessera.session import run_dir
 from tessera.sinks.tables import write_batch
 from tessera.sources.feed import DEFAULT_TOPICS, stream_messages
+from tessera.sources.tables import spread
 
 BATCH_INTERVAL = "2 seconds"
 PREVIEW_ROWS = 10
@@ -48,7 +49,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str,
                  preview_rows: int = PREVIEW_ROWS) -> None:
     """Process one micro-batch: parse once, write readings, daily partial sums and
     rejects to their ``batch_id`` folders, then print up to ``preview_rows`` readings."""
-    checked = wp.classify(wp.message_values(batch)).persist()
+    checked = wp.classify(wp.message_values(spread(batch))).persist()
     try:
         readings = checked.where(F.col("reason").isNull()).select(
             *MESSAGE_ORDER, *READING_COLUMNS)
