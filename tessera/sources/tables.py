@@ -33,10 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
         return df
-    return df.repartition(target)
+    return df if partitions >= target else df.repartition(target)
 
 
 def check_columns(df: DataFrame, expected: T.StructType) -> None:
