@@ -64,14 +64,21 @@ def classify(values: DataFrame) -> DataFrame:
     return typed.select(*POSITION, "line", *READING_COLUMNS, reason.alias("reason"))
 
 
-def parse_messages(values: DataFrame) -> DataFrame:
+def parse_messages(values: DataFrame, strict: bool = False) -> DataFrame:
     """Valid messages as typed readings: position columns then the 14 reading columns.
 
     Rows are kept by a generator rather than a filter, so the token checks are not
-    copied below the projection and evaluated twice.
+    copied below the projection and evaluated twice.  With ``strict`` the job fails
+    on the first message that does not parse instead of leaving it out.
     """
     checked = classify(values)
-    readings = checked.select(*POSITION, *READING_COLUMNS, "reason")
+    reason = F.col("reason")
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("unparsable feed message ("), reason,
+                                         F.lit(") at offset "),
+                                         F.col("msg_offset").cast("string")))
+        reason = F.when(reason.isNotNull(), failure.cast("string"))
+    readings = checked.select(*POSITION, *READING_COLUMNS, reason.alias("reason"))
     return keep_rows(readings, F.col("reason").isNull()).drop("reason")
 
 
@@ -333,12 +340,13 @@ def write_layout(readings: DataFrame, path: str, overwrite: bool = False) -> Non
     """Write readings partitioned by year and month, each station's rows together and
     newest first inside every file.
 
-    Rows are hash-distributed by (year, month, wsid), so one task writes all of a
-    station's rows for a month into one file, sorted by station then day and hour
-    descending.  An existing table is replaced only with ``overwrite``.
+    Rows are range-partitioned on (year, month, wsid, day, hour) and sorted the same
+    way inside each task, so every file holds whole, contiguous runs of stations, newest
+    hour first, and a very busy station is split over several files instead of
+    overloading one task.  An existing table is replaced only with ``overwrite``.
     """
-    laid_out = (readings.repartition("year", "month", "wsid")
-                .sortWithinPartitions("year", "month", "wsid", F.desc("day"), F.desc("hour")))
+    order = [F.col("year"), F.col("month"), F.col("wsid"), F.desc("day"), F.desc("hour")]
+    laid_out = readings.repartitionByRange(*order).sortWithinPartitions(*order)
     (laid_out.write.mode("overwrite" if overwrite else "errorifexists")
      .partitionBy("year", "month").parquet(path))
 

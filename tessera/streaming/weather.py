@@ -99,6 +99,14 @@ def rejects(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rejects").select(*wp.POSITION, "line", "reason")
 
 
+def snapshot(spark: SparkSession, out: str, target: str) -> None:
+    """Write the current raw readings (station / time layout) and daily totals of an
+    ingest to new tables under ``target``, so readers need not resolve every batch
+    folder.  ``target`` must not exist yet."""
+    wp.write_layout(raw_readings(spark, out), f"{target}/raw_readings")
+    daily_totals(spark, out).write.mode("errorifexists").parquet(f"{target}/daily_precip")
+
+
 # ---------------------------------------------------------------- stateful streams
 
 def _updates_writer(frame: DataFrame, out: str, checkpoint: str, available_now: bool,

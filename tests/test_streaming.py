@@ -97,3 +97,17 @@ def test_log_counts_over_batches_equal_batch(spark, tmp_path):
                           available_now=True).awaitTermination()
     assert sl.current_class_counts(spark, out).collect() == \
         al.log_status_class_counts(spark, folder).collect()
+
+
+def test_snapshot_of_an_ingest(spark, staged, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(staged, landing)
+    sw.start_ingest(stream_messages(spark, landing), out, str(tmp_path / "cp"),
+                    available_now=True, preview_rows=0).awaitTermination()
+    target = str(tmp_path / "snap")
+    sw.snapshot(spark, out, target)
+    folder = data_dir("odd")
+    assert same(w.read_layout(spark, target + "/raw_readings"),
+                w.weather_latest_reading(spark, folder))
+    assert same(spark.read.parquet(target + "/daily_precip"),
+                w.weather_daily_precip(spark, folder))

@@ -161,3 +161,26 @@ def test_distinct_station_hours_within_five_percent(spark, data_root):
     assert approx.keys() == exact.keys()
     for k, want in exact.items():
         assert abs(approx[k] - want) <= 0.05 * want
+
+
+def test_layout_files_hold_stations_newest_first(spark, data_root, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    out = str(tmp_path / "layout")
+    w.weather_table_layout(spark, data_dir("sf0.01"), out=out)
+    files = glob.glob(out + "/year=*/month=*/*.parquet")
+    assert files
+    for f in files:
+        t = pq.read_table(f, columns=["wsid", "day", "hour"]).to_pylist()
+        keys = [(r["wsid"], -r["day"], -r["hour"]) for r in t]
+        assert keys == sorted(keys)
+
+
+def test_strict_parse_fails_on_a_bad_message(spark, tmp_path):
+    folder = feed(spark, tmp_path, [BASE, BASE.replace(",5.0,", ",n/a,")])
+    values = w.weather_message_values(spark, folder)
+    assert w.parse_messages(values).count() == 1
+    with pytest.raises(Exception, match="unparsable feed message"):
+        w.parse_messages(values, strict=True).collect()
