@@ -192,6 +192,11 @@ def log_status_class_counts(spark: SparkSession, tables: str) -> DataFrame:
     return class_counts(access_lines(spark, tables), status_catalog(spark, tables))
 
 
+def log_status_report(spark: SparkSession, tables: str, show: bool = True) -> DataFrame:
+    """The five labelled report lines over the stored log table, printed in class order."""
+    return status_report(access_lines(spark, tables), status_catalog(spark, tables), show=show)
+
+
 def status_report(lines: DataFrame, catalog: DataFrame, show: bool = True) -> DataFrame:
     """The five labelled report lines, ``HttpStatusInfo : 12`` and so on, in class order.
 

@@ -127,3 +127,5 @@ LOG_STATUS_EXTRACT = f"""SELECT log_file, line_no, nullif(regexp_extract(line, '
 FROM access_lines"""
 
 LOG_OBSERVED_COUNTERS = f"SELECT status_class, requests FROM ({LOG_STATUS_CLASS_COUNTS}) t"
+
+LOG_STATUS_REPORT = ACCESS_STATUS_REPORT

@@ -367,3 +367,16 @@ def weather_precip_project(spark: SparkSession, tables: str) -> DataFrame:
     """Station, date and hourly precipitation of every valid message: the increments the
     daily table adds up."""
     return parsed_feed(spark, tables).select("wsid", "year", "month", "day", "one_hour_precip")
+
+
+def weather_precip_default(spark: SparkSession, tables: str) -> DataFrame:
+    """For every valid message, its six-hour precipitation token as sent and the value
+    used: a missing or empty token becomes 0.0 (``defaulted``), anything else must be
+    a number or the message is rejected."""
+    checked = classify(message_values(read_messages(spark, tables)))
+    rows = checked.select("topic", "partition_id", "msg_offset",
+                          wx.token(wx.tokens("line"), 12).alias("six_hour_token"),
+                          "six_hour_precip", "reason")
+    valid = keep_rows(rows, F.col("reason").isNull()).drop("reason")
+    defaulted = F.col("six_hour_token").isNull() | (F.col("six_hour_token") == "")
+    return valid.withColumn("defaulted", defaulted)

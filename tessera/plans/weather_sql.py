@@ -159,3 +159,10 @@ FROM stored_daily_precip s FULL OUTER JOIN ({WEATHER_DAILY_PRECIP_COUNTER}) c
 WEATHER_TABLE_LAYOUT = WEATHER_LATEST_READING
 
 WEATHER_PRECIP_PROJECT = f"SELECT wsid, year, month, day, one_hour_precip FROM {_PARSED} p"
+
+WEATHER_PRECIP_DEFAULT = f"""SELECT topic, partition_id, msg_offset,
+  string_split(line, ',')[13] AS six_hour_token, six_hour_precip,
+  coalesce(string_split(line, ',')[13], '') = '' AS defaulted
+FROM {_CHECKED} c WHERE reason IS NULL"""
+
+WEATHER_INGEST_DAILY_PRECIP = WEATHER_DAILY_PRECIP

@@ -224,6 +224,17 @@ def weather_ingest_stream(spark: SparkSession, tables: str, topics: str = DEFAUL
     return raw_readings(spark, out)
 
 
+def weather_ingest_daily_precip(spark: SparkSession, tables: str,
+                                topics: str = DEFAULT_TOPICS, out: str | None = None,
+                                checkpoint: str | None = None) -> DataFrame:
+    """Run the fan-out ingest over the stored feed and return its daily precipitation
+    table: every valid message's increment added to its station-day."""
+    out, checkpoint = _folders(spark, "weather_ingest_daily_precip", out, checkpoint)
+    start_ingest(feed_stream(spark, tables, topics), out, checkpoint,
+                 available_now=True).awaitTermination()
+    return daily_totals(spark, out)
+
+
 def weather_stream_parse(spark: SparkSession, tables: str, out: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
     """Parse the stored feed as a stateless stream into a Parquet table; return it."""
