@@ -177,11 +177,23 @@ def log_status_code_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- class counts
 
-def class_counts(lines: DataFrame, catalog: DataFrame,
-                 position_col: str | None = None) -> DataFrame:
-    """Catalogued requests per status class: five rows, zeros included."""
-    counted = status_counts(lines, matched_only=True).join(known_statuses(catalog), "status",
-                                                           "inner")
+def class_counts(lines: DataFrame, catalog: DataFrame, position_col: str | None = None,
+                 strict: bool = False) -> DataFrame:
+    """Catalogued requests per status class: five rows, zeros included.
+
+    A matching line whose status has no class (first digit not 1-5) is not counted;
+    with ``strict`` the job fails on it instead.  The check runs on the per-status
+    counts, not on every line.
+    """
+    counts = status_counts(lines, matched_only=True)
+    if strict:
+        classless = F.raise_error(F.concat(F.lit("status without a class: "),
+                                           F.col("status")))
+        # Checked inside the join key, which is evaluated for every per-status row.
+        counts = counts.withColumn(
+            "status", F.when(al.status_class("status").isNull(), classless.cast("string"))
+            .otherwise(F.col("status")))
+    counted = counts.join(known_statuses(catalog), "status", "inner")
     return totals_by_category(counted, "status_class", al.STATUS_CLASSES,
                               {"requests": F.col("n")}, "status_class",
                               position_col=position_col)

@@ -152,3 +152,11 @@ def test_results_do_not_depend_on_partitioning(spark, tmp_path, data_root):
     one = al.class_counts(lines.coalesce(1), catalog).collect()
     many = al.class_counts(lines.repartition(17), catalog).collect()
     assert one == many
+
+
+def test_strict_counting_fails_on_a_classless_status(spark, tmp_path):
+    folder = tables(spark, tmp_path, [BASE, BASE.replace(" 200 ", " 999 ")])
+    lines, catalog = al.access_lines(spark, folder), al.status_catalog(spark, folder)
+    assert sum(r["requests"] for r in al.class_counts(lines, catalog).collect()) == 1
+    with pytest.raises(Exception, match="status without a class: 999"):
+        al.class_counts(lines, catalog, strict=True).collect()
