@@ -20,6 +20,7 @@ from tessera.schemas import LOG_FIELDS
 from tessera.session import run_dir
 from tessera.sinks.tables import write_and_read
 from tessera.sources.tables import read_table, spread
+from tessera.sources.text_logs import read_log_lines
 
 
 # ---------------------------------------------------------------- building blocks
@@ -209,6 +210,15 @@ def log_status_report(spark: SparkSession, tables: str, show: bool = True) -> Da
     return status_report(access_lines(spark, tables), status_catalog(spark, tables), show=show)
 
 
+def access_status_report(spark: SparkSession, log_location: str, catalog_tables: str,
+                         show: bool = True) -> DataFrame:
+    """The whole log job: read the text log files under ``log_location`` (one row per
+    line), keep catalogued statuses from ``catalog_tables``' status catalog, and print
+    the five report lines in class order."""
+    lines = spread(read_log_lines(spark, log_location))
+    return status_report(lines, status_catalog(spark, catalog_tables), show=show)
+
+
 def status_report(lines: DataFrame, catalog: DataFrame, show: bool = True) -> DataFrame:
     """The five labelled report lines, ``HttpStatusInfo : 12`` and so on, in class order.
 
