@@ -14,6 +14,7 @@ CODES = ["100", "101", "103"] + [str(c) for c in range(200, 207)] + \
     [str(c) for c in range(300, 309)] + [str(c) for c in range(400, 418)] + \
     [str(c) for c in range(500, 506)] + ["511", "200", "404"]
 
+# A made-up log line; the tests below vary or corrupt it on purpose.
 BASE = '192.0.2.1 - ann [01/Jan/2024:00:00:07 +0000] "GET / HTTP/1.1" 200 512 "-" "probe/1.0"'
 
 

@@ -20,6 +20,7 @@ def row(number, attacker, defender, **extra):
 
 @pytest.fixture
 def folder(spark, tmp_path):
+    # Made-up battles with NULL kings, trailing blanks, case variants and copies.
     rows = [row(1, "Robb", "Joffrey", attacker_outcome="win",
                 attacker_commander="A, B, A", defender_commander=" C ,, D"),
             row(2, "Robb", None, attacker_outcome="loss", attacker_commander="A"),

@@ -16,6 +16,7 @@ from tessera.plans import weather as w
 from tessera.schemas import ACCESS_LINES, MESSAGES
 
 # Python's ASCII-mode classes equal Java's once line terminators are left out.
+# All lines and messages below are generated at random, made up for the tests.
 PY_LOG = re.compile(LOG_PATTERN, re.ASCII)
 TEXT = st.text(alphabet=st.characters(blacklist_characters="\r\n\x85  ",
                                       blacklist_categories=("Cs",)), max_size=12)
@@ -104,6 +105,7 @@ NUMBERS = st.one_of(
                      "2147483648", "-9999", ".5", "1.", "1e5", "CLEAR", "0x10", "1d"]))
 
 
+# A made-up well-formed message that the strategy below corrupts at random.
 VALID = "604417:93120,2026,3,1,2,9.5,9.3,1007.5,104,7.2,7,0.4,1.0".split(",")
 
 

@@ -13,6 +13,7 @@ from tessera.operators.merge import upsert
 from tessera.plans import weather as w
 from tessera.schemas import MESSAGES
 
+# A made-up feed message; the tests below vary or corrupt it on purpose.
 BASE = "st:1,2024,1,2,3,5.0,-3.9,1020.4,270,4.6,2,0.6,1.5"
 T0 = dt.datetime(2024, 1, 2, 5, 0, 0)
 
