@@ -111,3 +111,14 @@ def test_snapshot_of_an_ingest(spark, staged, tmp_path):
                 w.weather_latest_reading(spark, folder))
     assert same(spark.read.parquet(target + "/daily_precip"),
                 w.weather_daily_precip(spark, folder))
+
+
+def test_preview_shows_at_most_ten_rows_per_batch(spark, staged, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(staged, landing)
+    sw.start_preview(stream_messages(spark, landing, files_per_batch=1), out,
+                     str(tmp_path / "cp"), available_now=True).awaitTermination()
+    log = sw.preview_log(spark, out).collect()
+    assert len(log) >= FILES
+    assert all(r["shown"] == min(10, r["readings"]) for r in log)
+    assert sum(r["readings"] for r in log) == w.weather_parse(spark, data_dir("odd")).count()
