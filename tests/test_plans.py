@@ -66,3 +66,14 @@ ALL_JOBS = [al.log_parse, al.log_status_class_counts, al.log_daily_status_class_
 def test_no_python_in_plans(spark, folder, job):
     p = plan(job(spark, folder))
     assert "EvalPython" not in p and "PythonUDF" not in p and "MapInPandas" not in p
+
+
+def test_layout_prunes_partitions_and_pushes_station(spark, folder, tmp_path):
+    from pyspark.sql import functions as F
+
+    path = str(tmp_path / "layout")
+    w.write_layout(w.weather_latest_reading(spark, folder), path)
+    history = plan(w.weather_station_history(spark, folder, merged=path))
+    assert "EqualTo(wsid,604417:93120)" in history
+    month = plan(w.read_layout(spark, path).where((F.col("year") == 2026) & (F.col("month") == 3)))
+    assert "(year#" in month.split("PartitionFilters:")[1].split("]")[0]
