@@ -16,6 +16,20 @@ def read_log_lines(spark: SparkSession, location: str, with_file: bool = False)
     """
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
            .text(location))
+    return _lines(raw, with_file)
+
+
+def stream_log_lines(spark: SparkSession, location: str, files_per_batch: int | None = None,
+                     with_file: bool = False) -> DataFrame:
+    """Log files landing under ``location`` as a stream of lines (same line rules as
+    :func:`read_log_lines`); ``files_per_batch`` bounds each micro-batch."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _lines(reader.text(location), with_file)
+
+
+def _lines(raw: DataFrame, with_file: bool) -> DataFrame:
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")) \
         .otherwise(value)

@@ -122,3 +122,29 @@ def test_preview_shows_at_most_ten_rows_per_batch(spark, staged, tmp_path):
     assert len(log) >= FILES
     assert all(r["shown"] == min(10, r["readings"]) for r in log)
     assert sum(r["readings"] for r in log) == w.weather_parse(spark, data_dir("odd")).count()
+
+
+def test_ingest_reports_message_counts(spark, staged, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(staged, landing)
+    query = sw.start_ingest(stream_messages(spark, landing, files_per_batch=1), out,
+                            str(tmp_path / "cp"), available_now=True, preview_rows=0)
+    query.awaitTermination()
+    seen = sum(p["observedMetrics"]["feed"]["messages"] for p in query.recentProgress
+               if p.get("observedMetrics", {}).get("feed"))
+    assert seen == read_messages(spark, data_dir("odd")).count()
+
+
+def test_log_lines_stream_from_text_files(spark, tmp_path):
+    from tessera.sources.text_logs import stream_log_lines
+
+    folder = data_dir("odd")
+    text = str(tmp_path / "text")
+    al.access_lines(spark, folder).select("line").repartition(3).write.option(
+        "lineSep", "\n").text(text)
+    out = str(tmp_path / "out")
+    sl.start_class_counts(stream_log_lines(spark, text, files_per_batch=1),
+                          al.status_catalog(spark, folder), out, out + "/_cp",
+                          available_now=True).awaitTermination()
+    assert sl.current_class_counts(spark, out).collect() == \
+        al.log_status_class_counts(spark, folder).collect()
