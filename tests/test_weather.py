@@ -185,3 +185,15 @@ def test_strict_parse_fails_on_a_bad_message(spark, tmp_path):
     assert w.parse_messages(values).count() == 1
     with pytest.raises(Exception, match="unparsable feed message"):
         w.parse_messages(values, strict=True).collect()
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    folder = data_dir("odd")
+    values = w.weather_message_values(spark, folder)
+    results = []
+    for parts in (1, 13):
+        readings = w.parse_messages(values.repartition(parts))
+        results.append((sorted(map(tuple, w.daily_precip(readings).collect())),
+                        sorted(map(tuple, w.latest_readings(readings).collect()), key=repr)))
+    assert results[0][0] == results[1][0]
+    assert repr(results[0][1]) == repr(results[1][1])
