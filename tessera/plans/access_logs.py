@@ -17,7 +17,7 @@ from tessera.operators.categories import totals_by_category
 from tessera.operators.ranking import top_n
 from tessera.operators.rows import keep_rows
 from tessera.schemas import LOG_FIELDS
-from tessera.session import run_dir
+from tessera.session import run_dir, work_dir
 from tessera.sinks.tables import write_and_read
 from tessera.sources.tables import read_table, spread
 from tessera.sources.text_logs import read_log_lines
@@ -235,6 +235,10 @@ def status_report(lines: DataFrame, catalog: DataFrame, show: bool = True) -> Da
                            F.concat(label, F.lit(" : "), F.col("requests").cast("string"))
                            .alias("report_line"))
     if show:
+        # Printed and returned from one computation: the five rows are checkpointed to
+        # the session's checkpoint folder, so returning them does not rescan the logs.
+        work_dir(lines.sparkSession)
+        report = report.checkpoint(eager=True)
         for row in report.orderBy("position").collect():
             print(row["report_line"])
     return report

@@ -133,7 +133,8 @@ def battles_report(spark: SparkSession, tables: str, n: int = 10, out: str | Non
     records = typed(battles, BATTLE_RECORD)
     out = out or run_dir(spark, "battles_report")
     write_and_read(spark, describe(records), f"{out}/descriptions")
-    result = rankings(battles, n)
+    # Written once, then shown and returned from the table, so nothing is recomputed.
+    result = write_and_read(spark, rankings(battles, n), f"{out}/rankings")
     if show:
         preview(battles).show(PREVIEW_ROWS, truncate=False)
         result.orderBy("side", "rank").show(2 * n, truncate=False)
