@@ -178,15 +178,19 @@ def parsed_table(spark: SparkSession, out: str) -> DataFrame:
 
 def preview_batch(batch: DataFrame, batch_id: int, out: str, rows: int = PREVIEW_ROWS) -> None:
     """Print up to ``rows`` parsed readings of a micro-batch and log how many there were."""
-    readings = wp.parse_messages(wp.message_values(batch)).select(*READING_COLUMNS)
-    shown = readings.limit(rows).collect()
-    print(f"-------- batch {batch_id} --------")
-    for row in shown:
-        print(",".join("null" if v is None else str(v) for v in row))
-    stats = readings.agg(F.count(F.lit(1)).alias("readings")).select(
-        F.lit(batch_id).cast("long").alias("batch"), "readings",
-        F.lit(len(shown)).alias("shown"))
-    write_batch(stats, f"{out}/preview", batch_id)
+    readings = wp.parse_messages(wp.message_values(spread(batch))).select(
+        *READING_COLUMNS).persist()
+    try:
+        shown = readings.limit(rows).collect()
+        print(f"-------- batch {batch_id} --------")
+        for row in shown:
+            print(",".join("null" if v is None else str(v) for v in row))
+        stats = readings.agg(F.count(F.lit(1)).alias("readings")).select(
+            F.lit(batch_id).cast("long").alias("batch"), "readings",
+            F.lit(len(shown)).alias("shown"))
+        write_batch(stats, f"{out}/preview", batch_id)
+    finally:
+        readings.unpersist()
 
 
 def start_preview(messages: DataFrame, out: str, checkpoint: str, available_now: bool = False,
