@@ -50,7 +50,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder; see --list")
-    builder = SparkSession.builder.appName(f"tessera-{args.job}")
+    builder = (SparkSession.builder.appName(f"tessera-{args.job}")
+               .config("spark.ui.enabled", "false"))
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
