@@ -73,8 +73,8 @@ def start_ingest(messages: DataFrame, out: str, checkpoint: str,
     Runs a micro-batch every ``interval`` until stopped, or, with ``available_now``,
     processes what has arrived and stops.  The checkpoint records the feed position
     of every committed batch; restarting with the same checkpoint resumes there.
-    Each batch's message count and empty-value count are reported as the observed
-    metrics ``feed`` of the query's progress.
+    Each batch's message count and count of NULL values (tombstones) are reported as
+    the observed metrics ``feed`` of the query's progress.
     """
     observed = messages.observe(
         "feed", F.count(F.lit(1)).alias("messages"),
