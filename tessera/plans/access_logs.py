@@ -27,7 +27,7 @@ from tessera.sources.text_logs import read_log_lines
 
 def access_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The log table, spread over all cores when stored as a few large row groups."""
-    return spread(read_table(spark, tables, "access_lines"))
+    return spread(read_table(spark, tables, "access_lines"), "log_file", "line_no")
 
 
 def status_catalog(spark: SparkSession, tables: str) -> DataFrame:

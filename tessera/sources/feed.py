@@ -42,7 +42,8 @@ def read_messages(spark: SparkSession, tables: str,
                   topics: str | Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
     """The stored ``weather_messages`` table, restricted to the subscribed topics."""
     messages = spark.read.parquet(table_path(tables, "weather_messages"))
-    return spread(subscribe(messages.select(*MESSAGES.fieldNames()), topics))
+    return spread(subscribe(messages.select(*MESSAGES.fieldNames()), topics),
+                  "topic", "partition_id", "msg_offset")
 
 
 def stream_messages(spark: SparkSession, location: str,

@@ -49,7 +49,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str,
                  preview_rows: int = PREVIEW_ROWS) -> None:
     """Process one micro-batch: parse once, write readings, daily partial sums and
     rejects to their ``batch_id`` folders, then print up to ``preview_rows`` readings."""
-    checked = wp.classify(wp.message_values(spread(batch))).persist()
+    checked = wp.classify(wp.message_values(
+        spread(batch, "topic", "partition_id", "msg_offset"))).persist()
     try:
         readings = checked.where(F.col("reason").isNull()).select(
             *MESSAGE_ORDER, *READING_COLUMNS)
@@ -178,7 +179,8 @@ def parsed_table(spark: SparkSession, out: str) -> DataFrame:
 
 def preview_batch(batch: DataFrame, batch_id: int, out: str, rows: int = PREVIEW_ROWS) -> None:
     """Print up to ``rows`` parsed readings of a micro-batch and log how many there were."""
-    readings = wp.parse_messages(wp.message_values(spread(batch))).select(
+    readings = wp.parse_messages(wp.message_values(
+        spread(batch, "topic", "partition_id", "msg_offset"))).select(
         *READING_COLUMNS).persist()
     try:
         shown = readings.limit(rows).collect()
