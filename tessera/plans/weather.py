@@ -295,11 +295,18 @@ def weather_precip_percentiles_approx(spark: SparkSession, tables: str,
 
 
 def weather_distinct_station_hours_approx(spark: SparkSession, tables: str,
-                                          rsd: float = 0.01) -> DataFrame:
-    """Per (year, month), an estimate of distinct station-hours (HyperLogLog++)."""
-    key = F.struct("wsid", "day", "hour")
-    return parsed_feed(spark, tables).groupBy("year", "month").agg(
-        F.approx_count_distinct(key, rsd).alias("station_hours"))
+                                          lg_config_k: int = 14) -> DataFrame:
+    """Per (year, month), an estimate of distinct station-hours.
+
+    Each (wsid, day, hour) is reduced to a 64-bit hash and counted with mergeable
+    HyperLogLog sketches (relative standard error about 0.8% at ``lg_config_k`` 14);
+    each task sketches its rows, so the shuffle carries one sketch per month and task.
+    """
+    key = F.xxhash64("wsid", "day", "hour")
+    per_month = parsed_feed(spark, tables).groupBy("year", "month").agg(
+        F.hll_sketch_agg(key, lg_config_k).alias("_sketch"))
+    return per_month.select("year", "month",
+                            F.hll_sketch_estimate("_sketch").alias("station_hours"))
 
 
 # ---------------------------------------------------------------- merges and layout
