@@ -106,15 +106,20 @@ def utc_day(date_time: Column | str) -> Column:
     that shape or the fields do not form a valid time."""
     dt = F.col(date_time) if isinstance(date_time, str) else date_time
 
-    def grp(i: int) -> Column:
-        return F.regexp_extract(dt, _TIME_PATTERN, i)
-
-    def num(i: int) -> Column:
-        return grp(i).try_cast("int")
-
-    month = F.array_position(F.array(*[F.lit(m) for m in _MONTHS]), grp(2)).cast("int")
-    local = F.try_make_timestamp(num(3), month, num(1), num(4), num(5), num(6), F.lit("UTC"))
-    offset = (num(8) * 3600 + num(9) * 60) * F.when(grp(7) == "-", -1).otherwise(1)
+    # Once the one regex has checked the shape, every field sits at a fixed position.
+    def part(start: int, length: int) -> Column:
+        return F.substring(dt, start, length)
+
+    def num(start: int, length: int) -> Column:
+        return part(start, length).try_cast("int")
+
+    month = F.array_position(F.array(*[F.lit(m) for m in _MONTHS]), part(5, 3)).cast("int")
+    seconds, offset_minutes = num(20, 2), num(26, 2)
+    local = F.try_make_timestamp(num(9, 4), month, num(2, 2), num(14, 2), num(17, 2), seconds,
+                                 F.lit("UTC"))
+    offset = (num(24, 2) * 3600 + offset_minutes * 60) * \
+        F.when(part(23, 1) == "-", -1).otherwise(1)
     secs = F.unix_seconds(local) - offset
-    valid = dt.rlike(_TIME_PATTERN) & (num(6) < 60) & (num(9) < 60) & local.isNotNull()
-    return F.when(valid, F.date_from_unix_date(F.floor(secs / 86400).cast("int")))
+    valid = (seconds < 60) & (offset_minutes < 60) & local.isNotNull()
+    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    return F.when(dt.rlike(_TIME_PATTERN), F.when(valid, day))
