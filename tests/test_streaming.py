@@ -135,6 +135,22 @@ def test_ingest_reports_message_counts(spark, staged, tmp_path):
     assert seen == read_messages(spark, data_dir("odd")).count()
 
 
+def test_stateful_daily_totals_survive_a_restart(spark, staged, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    cp = out + "/_cp"
+    for part in (staged[:2], staged[2:]):
+        land(part, landing)
+        sw.start_daily_precip(stream_messages(spark, landing, files_per_batch=1), out, cp,
+                              available_now=True).awaitTermination()
+        if part is not staged[2:]:
+            # The last batch's updates are written but its commit is gone, as after a crash.
+            last = max((f for f in os.listdir(cp + "/commits") if f.isdigit()), key=int)
+            for name in (last, f".{last}.crc"):
+                if os.path.exists(os.path.join(cp, "commits", name)):
+                    os.remove(os.path.join(cp, "commits", name))
+    assert same(sw.daily_precip_state(spark, out), w.weather_daily_precip(spark, data_dir("odd")))
+
+
 def test_log_lines_stream_from_text_files(spark, tmp_path):
     from tessera.sources.text_logs import stream_log_lines
 
