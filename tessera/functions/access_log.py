@@ -67,7 +67,8 @@ def log_parts(line: Column | str = "line") -> Column:
 
 
 def parts_match(parts: Column | str = "parts") -> Column:
-    parts = F.col(parts) if isinstance(parts, str) else parts
+    """Whether a :func:`log_parts` array belongs to a matching line."""
+    parts =F.col(parts) if isinstance(parts, str) else parts
     return F.size(parts) == 10
 
 

@@ -69,7 +69,8 @@ def token(toks: Column, i: int) -> Column:
 
 
 def well_formed(line: Column | str = "line") -> Column:
-    line = F.col(line) if isinstance(line, str) else line
+    """Whether a message line has the expected token shapes (one regex search)."""
+    line =F.col(line) if isinstance(line, str) else line
     return line.rlike(LINE_SHAPE)
 
 

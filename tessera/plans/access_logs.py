@@ -31,6 +31,7 @@ def access_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def status_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """The table of known status codes (one ``status`` column, codes may repeat)."""
     return read_table(spark, tables, "status_catalog")
 
 
@@ -99,6 +100,7 @@ def log_valid_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Rows whose line does not match the log format, with reason 'no_match'."""
     return (lines.where(al.log_status("line") == "")
             .select("log_file", "line_no", "line", F.lit("no_match").alias("reason")))
 

@@ -23,6 +23,7 @@ PREVIEW_ROWS = 20
 
 def battle_records(spark: SparkSession, tables: str, fmt: str = "parquet",
                    options: dict | None = None) -> DataFrame:
+    """The battle table as stored (Parquet in ``tables``, or another named format)."""
     return read_table(spark, tables, "battle_records", fmt=fmt, options=options)
 
 
@@ -65,6 +66,7 @@ def battles_describe(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def counts_by(battles: DataFrame, king_col: str) -> DataFrame:
+    """Battles per distinct value of ``king_col`` (exact text; NULL is a group)."""
     return battles.groupBy(king_col).agg(F.count(F.lit(1)).alias("battles"))
 
 

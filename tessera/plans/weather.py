@@ -89,6 +89,7 @@ def reject_messages(values: DataFrame) -> DataFrame:
 
 
 def parsed_feed(spark: SparkSession, tables: str, topics: str = DEFAULT_TOPICS) -> DataFrame:
+    """Valid readings of the stored feed, with each message's position."""
     return parse_messages(message_values(read_messages(spark, tables, topics)))
 
 
@@ -127,7 +128,8 @@ def weather_hourly_newest_first(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- daily precipitation
 
 def exact(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
+    """A precipitation value as an exact decimal, for order-independent sums."""
+    c =F.col(c) if isinstance(c, str) else c
     return c.cast(EXACT)
 
 
@@ -180,6 +182,7 @@ def weather_top_wet_stations(spark: SparkSession, tables: str, n: int = 10) -> D
 # ---------------------------------------------------------------- stations
 
 def stations(spark: SparkSession, tables: str) -> DataFrame:
+    """The station list (one row per station id)."""
     return read_table(spark, tables, "weather_stations")
 
 
@@ -359,6 +362,8 @@ def write_layout(readings: DataFrame, path: str, overwrite: bool = False) -> Non
 
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table written by :func:`write_layout`, columns in reading order; filters
+    on year and month prune partitions, filters on wsid reach the Parquet scan."""
     return spark.read.schema(READING).parquet(path).select(*READING_COLUMNS)
 
 

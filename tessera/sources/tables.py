@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

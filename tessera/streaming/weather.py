@@ -143,7 +143,8 @@ def start_daily_precip(messages: DataFrame, out: str, checkpoint: str,
 
 
 def daily_precip_state(spark: SparkSession, out: str) -> DataFrame:
-    current = _current(spark, out, DAY_KEY, ["precipitation"])
+    """The current daily totals of a :func:`start_daily_precip` stream."""
+    current =_current(spark, out, DAY_KEY, ["precipitation"])
     return current.withColumn("precipitation", F.col("precipitation").cast("double"))
 
 
@@ -158,6 +159,7 @@ def start_latest_reading(messages: DataFrame, out: str, checkpoint: str,
 
 
 def latest_reading_state(spark: SparkSession, out: str) -> DataFrame:
+    """The current latest readings of a :func:`start_latest_reading` stream."""
     return _current(spark, out, HOUR_KEY, READING_VALUES).select(*READING_COLUMNS)
 
 
@@ -172,6 +174,7 @@ def start_parse(messages: DataFrame, out: str, checkpoint: str, available_now: b
 
 
 def parsed_table(spark: SparkSession, out: str) -> DataFrame:
+    """The readings appended by :func:`start_parse` (committed files only)."""
     return spark.read.parquet(out)
 
 
@@ -197,12 +200,14 @@ def preview_batch(batch: DataFrame, batch_id: int, out: str, rows: int = PREVIEW
 
 def start_preview(messages: DataFrame, out: str, checkpoint: str, available_now: bool = False,
                   interval: str = BATCH_INTERVAL, rows: int = PREVIEW_ROWS) -> StreamingQuery:
-    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
+    """Print up to ``rows`` parsed readings per micro-batch and log batch sizes."""
+    writer =(messages.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: preview_batch(df, bid, out, rows)))
     return _trigger(writer, available_now, interval).start()
 
 
 def preview_log(spark: SparkSession, out: str) -> DataFrame:
+    """Per previewed batch: its number, how many readings it held, how many were shown."""
     return spark.read.parquet(f"{out}/preview").select("batch", "readings", "shown")
 
 
