@@ -105,6 +105,20 @@ _TIME_PATTERN = (r"^\[(\d{2})/(" + "|".join(_MONTHS) + r")/(\d{4}):(\d{2}):(\d{2
 def utc_day(date_time: Column | str) -> Column:
     """UTC date of a ``[dd/Mon/yyyy:HH:MM:SS +hhmm]`` field; NULL when it is not exactly
     that shape or the fields do not form a valid time."""
+    secs = epoch_seconds(date_time)
+    return F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+
+
+def utc_hour(date_time: Column | str) -> Column:
+    """Start of the UTC hour of a ``[dd/Mon/yyyy:HH:MM:SS +hhmm]`` field, as a timestamp;
+    NULL when the field is not a valid time of that shape."""
+    secs = epoch_seconds(date_time)
+    return F.timestamp_seconds(F.floor(secs / 3600) * 3600)
+
+
+def epoch_seconds(date_time: Column | str) -> Column:
+    """Seconds since the epoch of a ``[dd/Mon/yyyy:HH:MM:SS +hhmm]`` field (local time
+    minus its offset); NULL when it is not exactly that shape or not a valid time."""
     dt = F.col(date_time) if isinstance(date_time, str) else date_time
 
     # Once the one regex has checked the shape, every field sits at a fixed position.
@@ -122,5 +136,4 @@ def utc_day(date_time: Column | str) -> Column:
         F.when(part(23, 1) == "-", -1).otherwise(1)
     secs = F.unix_seconds(local) - offset
     valid = (seconds < 60) & (offset_minutes < 60) & local.isNotNull()
-    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
-    return F.when(dt.rlike(_TIME_PATTERN), F.when(valid, day))
+    return F.when(dt.rlike(_TIME_PATTERN), F.when(valid, secs))

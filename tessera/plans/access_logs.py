@@ -263,15 +263,27 @@ def log_status_class_by_file(spark: SparkSession, tables: str) -> DataFrame:
     return outcomes.groupBy("log_file").agg(*cols)
 
 
-def log_daily_status_class_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Catalogued requests per UTC day (NULL for an unreadable time) and status class."""
+def counts_by_time(spark: SparkSession, tables: str, bucket, name: str) -> DataFrame:
+    """Catalogued requests per (time bucket of the request time, status class); the
+    bucket is NULL for an unreadable time and forms its own group."""
     parts = access_lines(spark, tables).select(al.log_parts("line").alias("parts"))
-    per_day = keep_rows(
-        parts.groupBy(al.utc_day(al.parts_field("parts", "date_time")).alias("day"),
+    per_bucket = keep_rows(
+        parts.groupBy(bucket(al.parts_field("parts", "date_time")).alias(name),
                       al.parts_field("parts", "status").alias("status"))
         .agg(F.count(F.lit(1)).alias("n")), F.col("status").isNotNull())
-    joined = per_day.join(known_statuses(status_catalog(spark, tables)), "status", "inner")
-    return joined.groupBy("day", "status_class").agg(F.sum("n").alias("requests"))
+    joined = per_bucket.join(known_statuses(status_catalog(spark, tables)), "status", "inner")
+    return joined.groupBy(name, "status_class").agg(F.sum("n").alias("requests"))
+
+
+def log_daily_status_class_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalogued requests per UTC day (NULL for an unreadable time) and status class."""
+    return counts_by_time(spark, tables, al.utc_day, "day")
+
+
+def log_hourly_status_class_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalogued requests per UTC hour (start of the hour as a timestamp; NULL for an
+    unreadable time) and status class: the time series behind the daily counts."""
+    return counts_by_time(spark, tables, al.utc_hour, "hour")
 
 
 def log_bytes_by_status_class(spark: SparkSession, tables: str) -> DataFrame:

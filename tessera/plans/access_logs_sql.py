@@ -93,6 +93,12 @@ LOG_DAILY_STATUS_CLASS_COUNTS = f"""SELECT CAST(CASE WHEN regexp_full_match(date
   status_class, count(*) AS requests
 FROM {_JOINED} j GROUP BY 1, 2"""
 
+LOG_HOURLY_STATUS_CLASS_COUNTS = f"""SELECT date_trunc('hour', CASE WHEN regexp_full_match(date_time,
+      '\\[[0-9]{{2}}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}\\]')
+    THEN try_strptime(substr(date_time, 2, 26), '%d/%b/%Y:%H:%M:%S %z') END AT TIME ZONE 'UTC') AS hour,
+  status_class, count(*) AS requests
+FROM {_JOINED} j GROUP BY 1, 2"""
+
 LOG_BYTES_BY_STATUS_CLASS = f"""SELECT k.status_class, count(j.status) AS requests,
   CAST(coalesce(sum(CASE WHEN regexp_full_match(j.bytes, '[0-9]+') THEN CAST(j.bytes AS HUGEINT) END), 0) AS BIGINT) AS bytes_total,
   count(j.status) FILTER (WHERE NOT regexp_full_match(j.bytes, '[0-9]+')) AS no_size
