@@ -234,6 +234,17 @@ def weather_daily_temperature_stats(spark: SparkSession, tables: str) -> DataFra
         F.avg("temperature").alias("mean_temperature"))
 
 
+def weather_station_monthly_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station and month of the latest readings: station-hours reported, total
+    precipitation (exact sum), and the lowest and highest temperature (NaN counts as
+    the largest value)."""
+    return weather_latest_reading(spark, tables).groupBy("wsid", "year", "month").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(exact("one_hour_precip")).cast("double").alias("precipitation"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"))
+
+
 def weather_station_day_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Station-days with fewer than 24 distinct hours (0-23) reported.
 

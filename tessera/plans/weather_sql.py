@@ -116,6 +116,11 @@ WEATHER_DAILY_TEMPERATURE_STATS = f"""SELECT wsid, year, month, day, count(*) AS
   avg(temperature) AS mean_temperature
 FROM {_LATEST} l GROUP BY wsid, year, month, day"""
 
+WEATHER_STATION_MONTHLY_SUMMARY = f"""SELECT wsid, year, month, count(*) AS readings,
+  fsum(one_hour_precip) AS precipitation, min(temperature) AS min_temperature,
+  max(temperature) AS max_temperature
+FROM {_LATEST} l GROUP BY wsid, year, month"""
+
 WEATHER_STATION_DAY_GAPS = f"""SELECT wsid, year, month, day,
   CAST(count(DISTINCT hour) FILTER (WHERE hour BETWEEN 0 AND 23) AS INTEGER) AS hours_reported,
   CAST(24 - count(DISTINCT hour) FILTER (WHERE hour BETWEEN 0 AND 23) AS INTEGER) AS missing_hours
