@@ -145,3 +145,74 @@ def test_feed_parse_matches_brute_force(spark, tmp_path_factory, values):
     reasons = w.weather_rejects(spark, folder, out=folder + "/rejects")
     assert reasons.count() + len(got) == len(values)
     assert reasons.where(F.col("reason").isNull()).count() == 0
+
+
+FIELD_TEXT = st.one_of(
+    st.none(), st.just(""), st.just(" "),
+    st.text(alphabet=st.sampled_from(list('ab ,"\n\r\té日')), max_size=8))
+
+
+def csv_field(value) -> str:
+    """The quoting rules of the battle CSV files, written plainly."""
+    if value is None:
+        return ""
+    text = str(value)
+    if text == "" or any(c in text for c in ',"\r\n') or text != text.strip(" "):
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(FIELD_TEXT, st.one_of(st.none(), st.integers(-5, 5000)),
+                               FIELD_TEXT), min_size=1, max_size=25))
+def test_battle_csv_round_trip(spark, tmp_path_factory, rows):
+    from tessera.schemas import BATTLES
+    from tessera.sources.battles_csv import load_battles_csv
+
+    names = BATTLES.fieldNames()
+    table = []
+    for number, (name, size, note) in enumerate(rows):
+        values = {n: None for n in names}
+        values.update(name=name, battle_number=number, attacker_size=size, note=note,
+                      region=name)
+        table.append(tuple(values[n] for n in names))
+    path = str(tmp_path_factory.mktemp("csv") / "battles.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join(names))
+        for row in table:
+            fh.write("\n" + ",".join(csv_field(v) for v in row))
+    key = names.index("battle_number")
+    got = {r[key]: tuple(r) for r in load_battles_csv(spark, path).collect()}
+    assert got == {row[key]: row for row in table}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(kings=st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "B", "a ", "c"])),
+                      min_size=0, max_size=40), n=st.integers(0, 7))
+def test_top_n_matches_brute_force(spark, kings, n):
+    from collections import Counter
+
+    from tessera.plans.battles import top_kings
+
+    df = spark.createDataFrame([(k,) for k in kings], "attacker_king string")
+    got = [tuple(r) for r in top_kings(df, "attacker_king", n).collect()]
+    counts = Counter(kings)
+    order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
+    assert got == [(i + 1, k, c) for i, (k, c) in enumerate(order[:n])]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["s1", "s2"]), st.integers(0, 2),
+                               st.integers(0, 50), st.sampled_from(["t1", "t2"]),
+                               st.floats(allow_nan=False, allow_infinity=False)),
+                     min_size=1, max_size=40, unique_by=lambda r: (r[2], r[3])))
+def test_latest_per_key_matches_brute_force(spark, rows):
+    from tessera.operators.latest import latest_per_key
+
+    df = spark.createDataFrame(rows, "k string, h int, pos int, topic string, v double")
+    got = {(r["k"], r["h"]): r["v"]
+           for r in latest_per_key(df, ["k", "h"], ["pos", "topic"], ["v"]).collect()}
+    want = {}
+    for k, h, pos, topic, v in sorted(rows, key=lambda r: (r[2], r[3])):
+        want[(k, h)] = v
+    assert got == want
