@@ -225,13 +225,28 @@ def weather_unknown_stations(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feed quality
 
+def exact_mean(c: str) -> Column:
+    """Mean of a DOUBLE column that does not depend on row order.
+
+    When every value is finite and within the decimal range, the values are summed as
+    exact decimals and divided once (so values summing to zero give exactly 0.0);
+    otherwise (NaN, infinities, huge values) it is the plain average, which is then
+    NaN or infinite anyway.
+    """
+    col = F.col(c)
+    safe = ~F.isnan(col) & (F.abs(col) < F.lit(wx.PRECIP_LIMIT))
+    exact_sum = F.sum(F.when(safe, exact(col))).cast("double")
+    all_safe = F.count_if(safe) == F.count(col)
+    return F.when(all_safe, exact_sum / F.count(col)).otherwise(F.avg(col))
+
+
 def weather_daily_temperature_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per station-day: readings and min / max / mean temperature (NaN counts as the
     largest value, so one NaN makes the maximum and the mean NaN)."""
     return weather_latest_reading(spark, tables).groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
-        F.avg("temperature").alias("mean_temperature"))
+        exact_mean("temperature").alias("mean_temperature"))
 
 
 def weather_station_monthly_summary(spark: SparkSession, tables: str) -> DataFrame:

@@ -113,7 +113,12 @@ GROUP BY wsid"""
 
 WEATHER_DAILY_TEMPERATURE_STATS = f"""SELECT wsid, year, month, day, count(*) AS readings,
   min(temperature) AS min_temperature, max(temperature) AS max_temperature,
-  avg(temperature) AS mean_temperature
+  CASE WHEN count(*) FILTER (WHERE NOT isnan(temperature) AND abs(temperature) < 1e14)
+            = count(temperature)
+       THEN CAST(sum(CAST(CASE WHEN NOT isnan(temperature) AND abs(temperature) < 1e14
+                               THEN temperature END AS DECIMAL(38, 12))) AS DOUBLE)
+            / count(temperature)
+       ELSE avg(temperature) END AS mean_temperature
 FROM {_LATEST} l GROUP BY wsid, year, month, day"""
 
 WEATHER_STATION_MONTHLY_SUMMARY = f"""SELECT wsid, year, month, count(*) AS readings,

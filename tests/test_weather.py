@@ -197,3 +197,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
                         sorted(map(tuple, w.latest_readings(readings).collect()), key=repr)))
     assert results[0][0] == results[1][0]
     assert repr(results[0][1]) == repr(results[1][1])
+
+
+def test_daily_mean_temperature_is_exact(spark, tmp_path):
+    hours = [BASE.replace(",2024,1,2,3,5.0,", f",2024,1,2,{h},{t},")
+             for h, t in ((1, "-4.5"), (2, "3.7"), (3, "0.8"))]
+    nan_day = [BASE.replace(",2024,1,2,3,5.0,", ",2024,1,3,1,NaN,"),
+               BASE.replace(",2024,1,2,3,5.0,", ",2024,1,3,2,1.0,")]
+    rows = {r["day"]: r for r in
+            w.weather_daily_temperature_stats(spark, feed(spark, tmp_path, hours + nan_day))
+            .collect()}
+    assert rows[2]["mean_temperature"] == 0.0 and rows[2]["readings"] == 3
+    assert (rows[2]["min_temperature"], rows[2]["max_temperature"]) == (-4.5, 3.7)
+    assert math.isnan(rows[3]["mean_temperature"]) and math.isnan(rows[3]["max_temperature"])
+    assert rows[3]["min_temperature"] == 1.0
