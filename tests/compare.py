@@ -61,13 +61,44 @@ def assert_same_rows(df, con, sql: str, digits: int = 9, ordered: bool = False)
                [tuple(_norm(v, digits) for v in r) for r in want]
         return
     g, w = normalise(got, digits), normalise(want, digits)
-    if g != w:
+    if g != w and not _close_multisets(got, want):
         missing = list((w - g).items())[:5]
         extra = list((g - w).items())[:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
                              f"missing {missing}; unexpected {extra}")
 
 
+def _close(a, b, rel: float = 1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return a == b or abs(a - b) <= rel * max(abs(a), abs(b))
+    return _norm(a, 17) == _norm(b, 17)
+
+
+def _close_multisets(got, want) -> bool:
+    """Rows pair up when their non-float values are equal and floats agree within a
+    relative tolerance; used when rounding to a fixed number of digits straddles a
+    boundary."""
+    if len(got) != len(want):
+        return False
+
+    def key(row):
+        return repr(tuple(None if isinstance(v, float) else _norm(v, 17) for v in row))
+
+    pool: dict[str, list] = {}
+    for row in want:
+        pool.setdefault(key(row), []).append(row)
+    for row in got:
+        candidates = pool.get(key(row), [])
+        match = next((i for i, c in enumerate(candidates)
+                      if all(_close(a, b) for a, b in zip(row, c))), None)
+        if match is None:
+            return False
+        candidates.pop(match)
+    return True
+
+
 def write_tables(spark, folder, **tables) -> str:
     """Write small hand-built tables as ``<name>.parquet`` folders; returns ``folder``.
 
