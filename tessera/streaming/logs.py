@@ -28,8 +28,13 @@ BATCH_INTERVAL = "2 seconds"
 def start_class_counts(lines: DataFrame, catalog: DataFrame, out: str, checkpoint: str,
                        available_now: bool = False,
                        interval: str = BATCH_INTERVAL) -> StreamingQuery:
-    """Start counting catalogued requests per status class over a stream of lines."""
-    statuses = keep_rows(lines.select(al.log_status("line").alias("status")),
+    """Start counting catalogued requests per status class over a stream of lines.
+
+    Each batch's line count is reported as the observed metrics ``log_lines`` of the
+    query's progress.
+    """
+    observed = lines.observe("log_lines", F.count(F.lit(1)).alias("lines"))
+    statuses = keep_rows(observed.select(al.log_status("line").alias("status")),
                          F.col("status") != "")
     counts = (statuses.join(known_statuses(catalog), "status", "inner")
               .groupBy("status_class").agg(F.count(F.lit(1)).alias("requests")))

@@ -93,10 +93,14 @@ def test_log_counts_over_batches_equal_batch(spark, tmp_path):
     lines = spark.readStream.schema(ACCESS_LINES).option("maxFilesPerTrigger", 1) \
         .parquet(landing)
     out = str(tmp_path / "out")
-    sl.start_class_counts(lines, al.status_catalog(spark, folder), out, out + "/_cp",
-                          available_now=True).awaitTermination()
+    query = sl.start_class_counts(lines, al.status_catalog(spark, folder), out, out + "/_cp",
+                                  available_now=True)
+    query.awaitTermination()
     assert sl.current_class_counts(spark, out).collect() == \
         al.log_status_class_counts(spark, folder).collect()
+    seen = sum(p["observedMetrics"]["log_lines"]["lines"] for p in query.recentProgress
+               if p.get("observedMetrics", {}).get("log_lines"))
+    assert seen == al.access_lines(spark, folder).count()
 
 
 def test_snapshot_of_an_ingest(spark, staged, tmp_path):
