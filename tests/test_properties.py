@@ -18,7 +18,7 @@ from tessera.schemas import ACCESS_LINES, MESSAGES
 # Python's ASCII-mode classes equal Java's once line terminators are left out.
 # All lines and messages below are generated at random, made up for the tests.
 PY_LOG = re.compile(LOG_PATTERN, re.ASCII)
-TEXT = st.text(alphabet=st.characters(blacklist_characters="\r\n\x85  ",
+TEXT = st.text(alphabet=st.characters(blacklist_characters="\r\n\x85\u2028\u2029",
                                       blacklist_categories=("Cs",)), max_size=12)
 WORD = st.text(alphabet="abcxyz-_/.:0123456789", min_size=1, max_size=8)
 
