@@ -1,0 +1,54 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from tessera.session import run_dir
+
+
+def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
+    """Hang the neighbours of each node on the smallest of them.
+
+    ``links`` has ``a > b``.  One way, a node's smaller neighbours and itself move;
+    both ways, its larger neighbours do.  The smallest neighbour is found by an
+    aggregate and joined back, so a node with very many links is spread over tasks.
+    """
+    around = links
+    if both_ways:
+        around = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = around.groupBy("a").agg(F.min("b").alias("least")).select(
+        F.col("a").alias("node"), F.least("a", "least").alias("least"))
+    joined = around.join(least, around["a"] == least["node"])
+    if both_ways:
+        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    else:
+        moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(
+            least.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    return moved.where("a > b").distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node reachable from each linked node.
+
+    ``links`` has the BIGINT columns ``a`` and ``b``.  Returns ``node`` and ``root`` for
+    every node that has a link to another one and isn't the smallest itself; links from a
+    node to itself and repeated links change nothing, and no links give no rows.
+
+    Each pass hangs nodes on smaller ones until all hang on the smallest of their
+    component; passes grow with the logarithm of the longest chain.  Every pass is written
+    to the shared folder, so that a lost executor costs one pass.
+    """
+    spark = links.sparkSession
+    folder = run_dir(spark, "components")
+    current = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    before, turn = None, 0
+    while True:
+        path = f"{folder}/{turn}"
+        current.write.parquet(path)
+        current = spark.read.parquet(path)
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        before, turn = state, turn + 1
+        current = _to_smallest(_to_smallest(current, both_ways=True), both_ways=False)
