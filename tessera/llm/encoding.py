@@ -41,28 +41,33 @@ class WordEncoder(dict):
             raise ValueError(f"{path} doesn't drop white space")
         self.words = regex.compile(steps[0]["pattern"]["Regex"])
         self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.special = [token["content"] for token in spec["added_tokens"]]
+        self.special = re.compile("|".join(re.escape(token["content"]) for token in spec["added_tokens"]) or r"\Z.")
         self.names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
-        self.known: dict[str, list[int]] = {}
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.names))]
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
 
     def __missing__(self, piece: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
             self.known.clear()
         text = piece.decode()
-        if PLAIN.fullmatch(text) and not any(token in text for token in self.special):
-            ids = [i for word in self.words.findall(text.lower()) for i in self._word(word)]
+        if PLAIN.fullmatch(text) and not self.special.search(text):
+            known = self.known
+            found = b"".join([known.get(word) or self._word(word) for word in self.words.findall(text.lower())])
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        found = self[piece] = np.array(ids, "<u4").tobytes()
+            found = self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[piece] = found
         return found
 
-    def _word(self, word: str) -> list[int]:
-        ids = self.known.get(word)
-        if ids is None:
-            spelled = word if word.isascii() else self.letters.pre_tokenize_str(word)[0][0]
-            ids = self.known[word] = [token.id for token in self.tokenizer.model.tokenize(spelled)]
-        return ids
+    def _pack(self, ids: list[int]) -> bytes:
+        packed = self.packed
+        return b"".join([packed[i] for i in ids])
+
+    def _word(self, word: str) -> bytes:
+        spelled = word if word.isascii() else self.letters.pre_tokenize_str(word)[0][0]
+        found = self.known[word] = self._pack([token.id for token in self.model.tokenize(spelled)])
+        return found
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
