@@ -12,14 +12,15 @@ A null or empty text has no terms and gets the bias alone.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.llm.slices import as_strings, filter_slices, map_slices
+from tessera.session import run_dir
 
 WORDS = re.compile(r"[^\W\d_]+")
 #: Labelled documents that the machine is trained on, at most.
@@ -46,28 +47,15 @@ class FactorizationMachine:
         self._places: dict[str, list[int]] = {}
 
     @classmethod
-    def train(cls, documents: list[np.ndarray], toxic: np.ndarray, seed: int = 1) -> FactorizationMachine:
-        """Fit to the term hashes of each document and its label; without both labels, the bias alone."""
+    def train(cls, documents: list[np.ndarray], toxic: np.ndarray, terms: np.ndarray,
+              seed: int = 1) -> FactorizationMachine:
+        """Fit weights for the sorted ``terms`` to each document's terms, all among them, and its label."""
         bad, good = int(toxic.sum()), int((1 - toxic).sum())
         bias = float(np.log((bad + 0.5) / (good + 1)))
-        none = cls(np.empty(0, np.uint32), np.empty(0), np.empty((0, FACTORS)), bias)
-        if not bad or not good:
-            return none
-        rows = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-        hashes = np.concatenate(documents)
-        pairs = np.unique(rows.astype(np.uint64) << np.uint64(32) | hashes)  # a document counts once for a term
-        values, index = np.unique((pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32), return_inverse=True)
-        count = np.bincount(index)
-        with_bad = np.bincount(index, weights=toxic[(pairs >> np.uint64(32)).astype(np.int64)])
-        share = (count + 1) / (len(documents) + 2)
-        error = np.sqrt(share * (1 - share) * (1 / bad + 1 / good))
-        differs = np.abs(with_bad / bad - (count - with_bad) / good) >= STANDARD_ERRORS * error
-        terms = values[differs & (count >= TERM_ROWS)]
         if not len(terms):
-            return none
-        at = np.searchsorted(terms, hashes)
-        kept = terms[np.minimum(at, len(terms) - 1)] == hashes
-        at, rows = at[kept], rows[kept]
+            return cls(terms, np.empty(0), np.empty((0, FACTORS)), bias)
+        rows = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
+        at = np.searchsorted(terms, np.concatenate(documents))
         params = np.concatenate((np.zeros((len(terms), 1)),
                                  np.random.default_rng(seed).normal(0, 0.01, (len(terms), FACTORS))), axis=1)
         mean, square = np.zeros_like(params), np.zeros_like(params)
@@ -93,7 +81,7 @@ class FactorizationMachine:
         if found is None:
             if len(self._places) >= REMEMBERED:
                 self._places.clear()
-            hashes = np.array(terms_of(word), np.uint32)
+            hashes = np.array(terms_of(word), np.int64)
             at = np.minimum(np.searchsorted(self.terms, hashes), max(0, len(self.terms) - 1))
             found = at[self.terms[at] == hashes].tolist() if len(self.terms) else []
             self._places[word] = found
@@ -123,23 +111,49 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_RO
     """Train on ``rows`` labelled documents at most, picked by a hash of their ids.
 
     Rows of ``held_out`` ids and null labels are left out; of several labels for an id,
-    toxic wins.  Documents that share an id are separate examples.
+    toxic wins.  Of documents that share an id one is an example.
     """
     picked = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def terms(part: pa.RecordBatch) -> list:
-        hashed = [np.array([t for word in set(WORDS.findall(text.lower())) for t in terms_of(word)], "<u4").tobytes()
+        hashed = [np.array([t for word in set(WORDS.findall(text.lower())) for t in terms_of(word)], np.int64)
                   for text in as_strings(part["text"])]
-        return [part["doc_id"], part["toxic"], pa.array(hashed, pa.binary())]
+        return [part["doc_id"], part["toxic"], pa.array(hashed, pa.list_(pa.int64()))]
 
     # at most ``rows`` short rows are broadcast
     chosen = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
-        "doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
-    found: pd.DataFrame = map_slices(chosen, "text", terms, "doc_id long, toxic int, terms binary").orderBy(
-        F.xxhash64("doc_id", "terms"), "doc_id").limit(rows).toPandas()
-    return FactorizationMachine.train([np.frombuffer(t, "<u4") for t in found["terms"]],
-                                      (found["toxic"].to_numpy() > 0).astype(float))
+        "doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"), "text")
+    folder = run_dir(documents.sparkSession, "toxicity")
+    map_slices(chosen, "text", terms, "doc_id long, toxic int, terms array<long>").groupBy("doc_id", "toxic").agg(
+        F.min("terms").alias("terms")).write.parquet(folder)
+    examples = documents.sparkSession.read.parquet(folder)
+    told = telling_terms(examples)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.array(t, np.int64) for t in batch["terms"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["toxic"], pa.array([t[np.isin(t, told)] for t in found], pa.list_(pa.int64()))], ["toxic", "terms"])
+
+    found = examples.orderBy("doc_id").mapInArrow(kept, "toxic int, terms array<long>").toPandas()
+    return FactorizationMachine.train([np.asarray(t, np.int64) for t in found["terms"]],
+                                      found["toxic"].to_numpy(float), told)
+
+
+def telling_terms(examples: DataFrame) -> np.ndarray:
+    """The terms, sorted, whose share differs clearly between toxic and other ``examples``."""
+    every, bad = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    good = every - bad
+    if not bad or not good:
+        return np.empty(0, np.int64)
+    count, with_bad = F.col("count"), F.col("bad")
+    share = (count + 1) / (every + 2)
+    error = F.sqrt(share * (1 - share) * (1 / bad + 1 / good))
+    told = examples.select("toxic", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(
+        F.count("*").alias("count"), F.sum("toxic").alias("bad")).where(
+        (count >= TERM_ROWS) & (F.abs(with_bad / bad - (count - with_bad) / good) >= STANDARD_ERRORS * error))
+    return np.sort(told.select("term").toPandas()["term"].to_numpy(np.int64))
 
 
 def score_toxicity(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:

@@ -50,7 +50,6 @@ def test_without_labels_nothing_is_toxic(spark, tables):
 def test_a_pair_of_terms_can_count_more_than_both():
     rng = np.random.default_rng(1)
     a, b = rng.random(3000) < 0.3, rng.random(3000) < 0.3
-    documents = [np.array([7] * int(x) + [9] * int(y) + [3], np.uint32) for x, y in zip(a, b)]
-    machine = toxicity.FactorizationMachine.train(documents, (a & b).astype(float))
-    first, second = np.searchsorted(machine.terms, [7, 9])
-    assert machine.factors[first] @ machine.factors[second] > 0
+    documents = [np.array([7] * int(x) + [9] * int(y)) for x, y in zip(a, b)]
+    machine = toxicity.FactorizationMachine.train(documents, (a & b).astype(float), np.array([7, 9]))
+    assert machine.factors[0] @ machine.factors[1] > 0
