@@ -92,9 +92,15 @@ def status_class(status: Column | str) -> Column:
 
 
 def bytes_value(raw: Column | str) -> Column:
-    """The size field as a number when it is only ASCII digits, else NULL."""
+    """The size field as a number; NULL when it is no size or has more than 28 significant
+    digits, which leaves room to add up ten billion sizes."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("decimal(38,0)"))
+    return F.when(is_size(raw), raw.try_cast("decimal(28,0)"))
+
+
+def is_size(raw: Column) -> Column:
+    """Whether a size field is only ASCII digits."""
+    return F.coalesce(raw.rlike(r"^[0-9]+$"), F.lit(False))
 
 
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")

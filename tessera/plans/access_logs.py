@@ -19,15 +19,15 @@ from tessera.operators.rows import keep_rows
 from tessera.schemas import LOG_FIELDS
 from tessera.session import run_dir, work_dir
 from tessera.sinks.tables import write_and_read
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_table
 from tessera.sources.text_logs import read_log_lines
 
 
 # ---------------------------------------------------------------- building blocks
 
 def access_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """The log table, spread over all cores when stored as a few large row groups."""
-    return spread(read_table(spark, tables, "access_lines"), "log_file", "line_no")
+    """The log table."""
+    return read_table(spark, tables, "access_lines")
 
 
 def status_catalog(spark: SparkSession, tables: str) -> DataFrame:
@@ -217,7 +217,7 @@ def access_status_report(spark: SparkSession, log_location: str, catalog_tables:
     """The whole log job: read the text log files under ``log_location`` (one row per
     line), keep catalogued statuses from ``catalog_tables``' status catalog, and print
     the five report lines in class order."""
-    lines = spread(read_log_lines(spark, log_location))
+    lines = read_log_lines(spark, log_location)
     return status_report(lines, status_catalog(spark, catalog_tables), show=show)
 
 
@@ -287,19 +287,25 @@ def log_hourly_status_class_counts(spark: SparkSession, tables: str) -> DataFram
 
 
 def log_bytes_by_status_class(spark: SparkSession, tables: str) -> DataFrame:
-    """Per status class, catalogued requests, bytes served, and rows without a size."""
+    """Per status class, catalogued requests, bytes served, and rows without a size.
+
+    ``bytes_total`` is NULL where the total does not fit a BIGINT.
+    """
     parts = access_lines(spark, tables).select(al.log_parts("line").alias("parts"))
-    size = al.bytes_value(al.parts_field("parts", "bytes"))
+    field = al.parts_field("parts", "bytes")
+    size, has_size = al.bytes_value(field), al.is_size(field)
     per_status = keep_rows(
         parts.groupBy(al.parts_field("parts", "status").alias("status"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes"),
-             F.count_if(size.isNull()).alias("no_size")), F.col("status").isNotNull())
+             F.count_if(~has_size).alias("no_size"),
+             F.count_if(has_size & size.isNull()).alias("huge")), F.col("status").isNotNull())
     joined = per_status.join(known_statuses(status_catalog(spark, tables)), "status", "inner")
     totals = totals_by_category(joined, "status_class", al.STATUS_CLASSES,
                                 {"requests": F.col("n"), "bytes_total": F.col("bytes"),
-                                 "no_size": F.col("no_size")}, "status_class")
+                                 "no_size": F.col("no_size"), "huge": F.col("huge")}, "status_class")
+    fits = F.when(F.col("huge") == 0, F.col("bytes_total").try_cast("bigint"))
     return totals.select("status_class", F.col("requests").cast("bigint"),
-                         F.col("bytes_total").cast("bigint"), F.col("no_size").cast("bigint"))
+                         fits.alias("bytes_total"), F.col("no_size").cast("bigint"))
 
 
 def log_distinct_ips_approx(spark: SparkSession, tables: str, lg_config_k: int = 14) -> DataFrame:

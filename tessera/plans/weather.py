@@ -6,8 +6,10 @@ Every job takes the folder holding ``weather_messages`` (plus ``weather_stations
 DataFrames (``parse_messages``, ``latest_readings``, ``daily_precip`` ...) work the same
 on a stream, which is how :mod:`tessera.streaming.weather` reuses them.
 
-Precipitation is summed as DECIMAL(38,12) and turned into DOUBLE last, so totals do
-not depend on row order, partitioning or micro-batch boundaries.
+Precipitation is summed in two parts: as DECIMAL(38,12), and as DOUBLE what a decimal
+leaves out (digits after the twelfth decimal, or a value too large for it).  Ordinary
+readings leave nothing out, so their totals do not depend on row order, partitioning or
+micro-batch boundaries.
 """
 
 from __future__ import annotations
@@ -127,21 +129,38 @@ def weather_hourly_newest_first(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily precipitation
 
-def exact(c: Column | str) -> Column:
-    """A precipitation value as an exact decimal, for order-independent sums."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.cast(EXACT)
+def exact_part(c: str) -> Column:
+    """A DOUBLE column as a decimal, for order-independent sums; 0 where it is too large."""
+    col = F.col(c)
+    return F.when(F.abs(col) < F.lit(wx.PRECIP_LIMIT), col.try_cast(EXACT)).when(
+        col.isNotNull(), F.lit(0).cast(EXACT))
+
+
+def left_out(c: str) -> Column:
+    """What :func:`exact_part` leaves out of a column: 0.0 for ordinary values."""
+    return F.col(c) - exact_part(c).cast("double")
+
+
+def exact_sum(c: str) -> Column:
+    """The sum of a DOUBLE column from its two parts."""
+    return F.sum(exact_part(c)).cast("double") + F.sum(left_out(c))
+
 
+def daily_precip_parts(readings: DataFrame) -> DataFrame:
+    """Per station-day, the two parts of the sum of one_hour_precip: ``precipitation``
+    (decimal) and ``left_out`` (DOUBLE).  Parts of several batches can be added up."""
+    return readings.groupBy(*DAY_KEY).agg(F.sum(exact_part("one_hour_precip")).alias("precipitation"),
+                                          F.sum(left_out("one_hour_precip")).alias("left_out"))
 
-def daily_precip_exact(readings: DataFrame) -> DataFrame:
-    """Per station-day, the exact (decimal) sum of one_hour_precip."""
-    return readings.groupBy(*DAY_KEY).agg(F.sum(exact("one_hour_precip")).alias("precipitation"))
+
+def total_of_parts() -> Column:
+    """The sum, as DOUBLE, of groups of rows that :func:`daily_precip_parts` made."""
+    return (F.sum("precipitation").cast("double") + F.sum("left_out")).alias("precipitation")
 
 
 def daily_precip(readings: DataFrame) -> DataFrame:
     """Per station-day, the sum of one_hour_precip as DOUBLE."""
-    return daily_precip_exact(readings).withColumn("precipitation",
-                                                   F.col("precipitation").cast("double"))
+    return readings.groupBy(*DAY_KEY).agg(exact_sum("one_hour_precip").alias("precipitation"))
 
 
 def daily_counter(readings: DataFrame) -> DataFrame:
@@ -174,9 +193,9 @@ def weather_daily_newest_first(spark: SparkSession, tables: str) -> DataFrame:
 def weather_top_wet_stations(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """The ``n`` stations with the most precipitation over their latest readings."""
     totals = weather_latest_reading(spark, tables).groupBy("wsid").agg(
-        F.sum(exact("one_hour_precip")).alias("_exact"))
-    ranked = top_n(totals, [F.desc("_exact"), F.asc("wsid")], n)
-    return ranked.select("rank", "wsid", F.col("_exact").cast("double").alias("precipitation"))
+        exact_sum("one_hour_precip").alias("precipitation"))
+    ranked = top_n(totals, [F.desc("precipitation"), F.asc("wsid")], n)
+    return ranked.select("rank", "wsid", "precipitation")
 
 
 # ---------------------------------------------------------------- stations
@@ -202,12 +221,11 @@ def weather_readings_with_station(spark: SparkSession, tables: str) -> DataFrame
 def weather_monthly_precip_by_country(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly precipitation and station-days per country (NULL for unknown stations),
     from daily totals over the latest readings."""
-    daily = daily_precip_exact(weather_latest_reading(spark, tables))
+    daily = daily_precip_parts(weather_latest_reading(spark, tables))
     st = stations(spark, tables).select(F.col("id").alias("_id"), "country_code")
     joined = daily.join(st, daily["wsid"] == st["_id"], "left")
     return joined.groupBy("country_code", "year", "month").agg(
-        F.sum("precipitation").cast("double").alias("precipitation"),
-        F.count(F.lit(1)).alias("station_days"))
+        total_of_parts(), F.count(F.lit(1)).alias("station_days"))
 
 
 def weather_unknown_stations(spark: SparkSession, tables: str) -> DataFrame:
@@ -226,18 +244,8 @@ def weather_unknown_stations(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- feed quality
 
 def exact_mean(c: str) -> Column:
-    """Mean of a DOUBLE column that does not depend on row order.
-
-    When every value is finite and within the decimal range, the values are summed as
-    exact decimals and divided once (so values summing to zero give exactly 0.0);
-    otherwise (NaN, infinities, huge values) it is the plain average, which is then
-    NaN or infinite anyway.
-    """
-    col = F.col(c)
-    safe = ~F.isnan(col) & (F.abs(col) < F.lit(wx.PRECIP_LIMIT))
-    exact_sum = F.sum(F.when(safe, exact(col))).cast("double")
-    all_safe = F.count_if(safe) == F.count(col)
-    return F.when(all_safe, exact_sum / F.count(col)).otherwise(F.avg(col))
+    """Mean of a DOUBLE column from its two-part sum; NaN and infinities make it NaN or infinite."""
+    return exact_sum(c) / F.count(c)
 
 
 def weather_daily_temperature_stats(spark: SparkSession, tables: str) -> DataFrame:
@@ -255,7 +263,7 @@ def weather_station_monthly_summary(spark: SparkSession, tables: str) -> DataFra
     the largest value)."""
     return weather_latest_reading(spark, tables).groupBy("wsid", "year", "month").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.sum(exact("one_hour_precip")).cast("double").alias("precipitation"),
+        exact_sum("one_hour_precip").alias("precipitation"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"))
 
@@ -282,17 +290,26 @@ def weather_duplicate_messages(spark: SparkSession, tables: str) -> DataFrame:
     return per_line.where(F.col("copies") > 1)
 
 
-def hour_start(year: Column, month: Column, day: Column, hour: Column) -> Column:
-    """The UTC instant of a reading's hour; NULL for impossible dates or hours."""
-    return F.when(hour.between(0, 23),
-                  F.try_make_timestamp(year, month, day, hour, F.lit(0), F.lit(0), F.lit("UTC")))
+def hour_number(year: Column, month: Column, day: Column, hour: Column) -> Column:
+    """Hours from 1970 to a reading's hour, for any year; NULL for impossible dates or hours.
+
+    The calendar repeats every 400 years, which are 146,097 days, so the date is built
+    in a year that timestamps can hold.
+    """
+    near = F.pmod(year, F.lit(400))
+    cycles = (year.cast("bigint") - near) / 400
+    start = F.try_make_timestamp(near + 2000, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    days = (F.unix_seconds(start) / 86400).cast("bigint") + (cycles.cast("bigint") - 5) * 146097
+    return F.when(hour.between(0, 23), days * 24 + hour)
 
 
 def weather_late_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Readings that arrived more than 24 hours after the hour they describe."""
-    start = hour_start(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
-    lateness = (F.unix_micros("msg_ts") - F.unix_micros(start)) / F.lit(3.6e9)
-    late = parsed_feed(spark, tables).withColumn("lateness_hours", lateness)
+    hour_micros = 3_600_000_000
+    sent, into_hour = F.unix_micros("msg_ts"), F.pmod(F.unix_micros("msg_ts"), F.lit(hour_micros))
+    sent_hour = ((sent - into_hour) / hour_micros).cast("bigint")
+    start = hour_number(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
+    late = parsed_feed(spark, tables).withColumn("lateness_hours", sent_hour - start + into_hour / hour_micros)
     return late.where(F.col("lateness_hours") > 24).select(
         "topic", "partition_id", "msg_offset", "wsid", "year", "month", "day", "hour",
         "msg_ts", "lateness_hours")
@@ -354,12 +371,17 @@ def weather_station_history(spark: SparkSession, tables: str, wsid: str = DEFAUL
                             merged: str | None = None) -> DataFrame:
     """One station's readings from the merged raw table, newest first.
 
-    ``merged`` names an existing merged table; without it the merge is run first.
-    The station filter reaches the Parquet scan, where row-group statistics on the
-    station-sorted files skip other stations.
+    ``merged`` names an existing merged table; without it the station's stored readings
+    and messages alone are merged, and nothing is written.  The station filter reaches
+    the Parquet scan, where row-group statistics on station-sorted files skip others.
     """
-    table = read_layout(spark, merged) if merged else weather_upsert_merge(spark, tables)
-    return table.where(F.col("wsid") == wsid).orderBy(
+    own = F.col("wsid") == wsid
+    if merged:
+        table = read_layout(spark, merged).where(own)
+    else:
+        stored = read_table(spark, tables, "stored_readings").select(*READING_COLUMNS).where(own)
+        table = upsert(stored, latest_readings(parsed_feed(spark, tables).where(own)), HOUR_KEY)
+    return table.orderBy(
         F.desc("year"), F.desc("month"), F.desc("day"), F.desc("hour"))
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,3 +35,34 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     so the table never holds a batch twice.
     """
     df.write.mode("overwrite").parquet(f"{base.rstrip('/')}/batch_id={batch_id}")
+
+
+def for_one_query(out: str, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``work`` for the micro-batches of a stream, refusing output of another checkpoint.
+
+    Batches are numbered anew with every new checkpoint, so a second one over the same
+    ``out`` would replace some batch folders and add to others.  The id that a query keeps
+    in its checkpoint is stored beside its tables before the first of them is written.
+    """
+    checked: list[str] = []
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not checked:
+            path = f"{out.rstrip('/')}/query"
+            try:
+                owners = [row.value for row in spark.read.text(path).collect()]
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                owners = []
+            if owners and owners != [query]:
+                raise ValueError(f"{out} holds the output of another checkpoint: continue with that one, "
+                                 "or write to a new folder")
+            if not owners:
+                spark.createDataFrame([(query,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+            checked.append(query)
+        work(batch, batch_id)
+
+    return run

@@ -17,6 +17,9 @@ _QUOTED_EMPTY = "\u0000"
 def load_battles_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read battle CSV files with the declared 25-column schema (never inferred).
 
+    Each file starts with a header that names the columns in table order; another order
+    or name fails.  ``path`` may be a folder of files.
+
     Fields may be quoted with ``"``, an inner quote doubled; quoted commas, line breaks
     and leading or trailing blanks are kept as written.  An empty unquoted field is
     NULL, a quoted empty field ``""`` is the empty string, so empty integer fields are
@@ -26,6 +29,7 @@ def load_battles_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     """
     raw = (spark.read.schema(BATTLES)
            .option("header", True)
+           .option("enforceSchema", False)
            .option("quote", '"')
            .option("escape", '"')
            .option("multiLine", multi_line)

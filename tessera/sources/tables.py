@@ -24,29 +24,6 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return spark.read.format(fmt).options(**(options or {})).load()
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give CPU-heavy work (regex parsing) every core when the input is too coarse.
-
-    A large table arrives in thousands of splits and is returned unchanged.  A table
-    stored as a few large row groups would otherwise be parsed by a few tasks while
-    the other cores wait, so it is spread over the default parallelism: hashed on
-    ``keys`` (the row's position columns) when given, which needs no sort, else
-    round-robin.  Streams are returned unchanged (their micro-batches are spread one
-    by one).
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
 def check_columns(df: DataFrame, expected: T.StructType) -> None:
     """Raise when a column of ``expected`` is missing from ``df`` or has another type.
 

@@ -20,7 +20,7 @@ from tessera.operators.rows import keep_rows
 from tessera.plans.access_logs import known_statuses, status_catalog
 from tessera.schemas import ACCESS_LINES
 from tessera.session import run_dir
-from tessera.sinks.tables import write_batch
+from tessera.sinks.tables import for_one_query, write_batch
 
 BATCH_INTERVAL = "2 seconds"
 
@@ -39,7 +39,7 @@ def start_class_counts(lines: DataFrame, catalog: DataFrame, out: str, checkpoin
     counts = (statuses.join(known_statuses(catalog), "status", "inner")
               .groupBy("status_class").agg(F.count(F.lit(1)).alias("requests")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: write_batch(df, f"{out}/updates", bid)))
+              .foreachBatch(for_one_query(out, lambda df, bid: write_batch(df, f"{out}/updates", bid))))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime=interval)
     return writer.start()

@@ -30,9 +30,8 @@ from tessera.operators.latest import latest_per_key
 from tessera.plans import weather as wp
 from tessera.schemas import DAY_KEY, HOUR_KEY, MESSAGE_ORDER, READING_COLUMNS, READING_VALUES
 from tessera.session import run_dir
-from tessera.sinks.tables import write_batch
+from tessera.sinks.tables import for_one_query, write_batch
 from tessera.sources.feed import DEFAULT_TOPICS, stream_messages
-from tessera.sources.tables import spread
 
 BATCH_INTERVAL = "2 seconds"
 PREVIEW_ROWS = 10
@@ -49,13 +48,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str,
                  preview_rows: int = PREVIEW_ROWS) -> None:
     """Process one micro-batch: parse once, write readings, daily partial sums and
     rejects to their ``batch_id`` folders, then print up to ``preview_rows`` readings."""
-    checked = wp.classify(wp.message_values(
-        spread(batch, "topic", "partition_id", "msg_offset"))).persist()
+    checked = wp.classify(wp.message_values(batch)).persist()
     try:
         readings = checked.where(F.col("reason").isNull()).select(
             *MESSAGE_ORDER, *READING_COLUMNS)
         write_batch(readings, f"{out}/readings", batch_id)
-        partial = wp.daily_precip_exact(readings)
+        partial = wp.daily_precip_parts(readings)
         write_batch(partial, f"{out}/daily", batch_id)
         rejects = checked.where(F.col("reason").isNotNull()).select(
             *wp.POSITION, "line", "reason")
@@ -81,7 +79,7 @@ def start_ingest(messages: DataFrame, out: str, checkpoint: str,
         "feed", F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("msg_value").isNull()).alias("null_values"))
     writer = (observed.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: ingest_batch(df, bid, out, preview_rows)))
+              .foreachBatch(for_one_query(out, lambda df, bid: ingest_batch(df, bid, out, preview_rows))))
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, available_now, interval).start()
@@ -96,8 +94,7 @@ def raw_readings(spark: SparkSession, out: str) -> DataFrame:
 def daily_totals(spark: SparkSession, out: str) -> DataFrame:
     """The daily precipitation table of an ingest: partial sums added up, as DOUBLE."""
     partial = spark.read.parquet(f"{out}/daily")
-    return partial.groupBy(*DAY_KEY).agg(
-        F.sum("precipitation").cast("double").alias("precipitation"))
+    return partial.groupBy(*DAY_KEY).agg(wp.total_of_parts())
 
 
 def rejects(spark: SparkSession, out: str) -> DataFrame:
@@ -118,7 +115,7 @@ def snapshot(spark: SparkSession, out: str, target: str) -> None:
 def _updates_writer(frame: DataFrame, out: str, checkpoint: str, available_now: bool,
                     interval: str):
     writer = (frame.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: write_batch(df, f"{out}/updates", bid)))
+              .foreachBatch(for_one_query(out, lambda df, bid: write_batch(df, f"{out}/updates", bid))))
     return _trigger(writer, available_now, interval)
 
 
@@ -137,15 +134,13 @@ def start_daily_precip(messages: DataFrame, out: str, checkpoint: str,
     boundaries; there is no watermark, so a reading for any past day is added.
     """
     readings = wp.parse_messages(wp.message_values(messages))
-    totals = readings.groupBy(*DAY_KEY).agg(
-        F.sum(wp.exact("one_hour_precip")).alias("precipitation"))
-    return _updates_writer(totals, out, checkpoint, available_now, interval).start()
+    return _updates_writer(wp.daily_precip_parts(readings), out, checkpoint, available_now, interval).start()
 
 
 def daily_precip_state(spark: SparkSession, out: str) -> DataFrame:
     """The current daily totals of a :func:`start_daily_precip` stream."""
-    current =_current(spark, out, DAY_KEY, ["precipitation"])
-    return current.withColumn("precipitation", F.col("precipitation").cast("double"))
+    current = _current(spark, out, DAY_KEY, ["precipitation", "left_out"])
+    return current.select(*DAY_KEY, (F.col("precipitation").cast("double") + F.col("left_out")).alias("precipitation"))
 
 
 def start_latest_reading(messages: DataFrame, out: str, checkpoint: str,
@@ -182,8 +177,7 @@ def parsed_table(spark: SparkSession, out: str) -> DataFrame:
 
 def preview_batch(batch: DataFrame, batch_id: int, out: str, rows: int = PREVIEW_ROWS) -> None:
     """Print up to ``rows`` parsed readings of a micro-batch and log how many there were."""
-    readings = wp.parse_messages(wp.message_values(
-        spread(batch, "topic", "partition_id", "msg_offset"))).select(
+    readings = wp.parse_messages(wp.message_values(batch)).select(
         *READING_COLUMNS).persist()
     try:
         shown = readings.limit(rows).collect()
@@ -202,7 +196,7 @@ def start_preview(messages: DataFrame, out: str, checkpoint: str, available_now:
                   interval: str = BATCH_INTERVAL, rows: int = PREVIEW_ROWS) -> StreamingQuery:
     """Print up to ``rows`` parsed readings per micro-batch and log batch sizes."""
     writer = (messages.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: preview_batch(df, bid, out, rows)))
+              .foreachBatch(for_one_query(out, lambda df, bid: preview_batch(df, bid, out, rows))))
     return _trigger(writer, available_now, interval).start()
 
 

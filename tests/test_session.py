@@ -1,9 +1,8 @@
-"""Session helpers: where jobs write, and when inputs are spread over the cores."""
+"""Session helpers: where jobs write."""
 
 from __future__ import annotations
 
 from tessera.session import local_path, run_dir, work_dir
-from tessera.sources.tables import spread
 
 
 def test_runs_write_below_the_checkpoint_folder(spark):
@@ -17,12 +16,3 @@ def test_local_path_strips_the_file_scheme():
     assert local_path("file:/tmp/x") == "/tmp/x"
     assert local_path("file:///tmp/x") == "/tmp/x"
     assert local_path("/tmp/x") == "/tmp/x"
-
-
-def test_spread_only_touches_coarse_inputs(spark):
-    target = spark.sparkContext.defaultParallelism
-    coarse = spark.range(1000).coalesce(1)
-    fine = spark.range(0, 1000, 1, target * 2)
-    assert spread(coarse, "id").rdd.getNumPartitions() == target
-    assert spread(fine, "id").rdd.getNumPartitions() == target * 2
-    assert sorted(r.id for r in spread(coarse, "id").collect()) == list(range(1000))
