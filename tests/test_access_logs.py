@@ -161,3 +161,21 @@ def test_strict_counting_fails_on_a_classless_status(spark, tmp_path):
     assert sum(r["requests"] for r in al.class_counts(lines, catalog).collect()) == 1
     with pytest.raises(Exception, match="status without a class: 999"):
         al.class_counts(lines, catalog, strict=True).collect()
+
+
+def test_sizes_of_any_length(spark, tmp_path):
+    size = lambda digits, status="200": BASE.replace(" 200 512 ", f" {status} {digits} ")
+    folder = tables(spark, tmp_path, [size("1" * 45), size("7"), size("-"), size("5" * 20, "404"),
+                                      size("0" * 40 + "9", "301"), size("1", "301")])
+    found = {r["status_class"]: tuple(r)[1:] for r in al.log_bytes_by_status_class(spark, folder).collect()}
+    assert found == {"info": (0, 0, 0), "success": (3, None, 1), "redirect": (2, 10, 0),
+                     "client_error": (1, None, 0), "server_error": (0, 0, 0)}
+
+
+def test_requests_per_code_request_and_client(spark, tmp_path):
+    miss = BASE.replace(" 200 ", " 404 ")
+    folder = tables(spark, tmp_path, [BASE, miss, BASE.replace("GET / ", "GET /a "), BASE, "no log line"])
+    codes = {r["status"]: r["requests"] for r in al.log_status_code_counts(spark, folder).collect()}
+    assert (codes["200"], codes["404"]) == (3, 1)
+    top = [tuple(r) for r in al.log_top_requests(spark, folder).collect()]
+    assert [(r[-2], r[-1]) for r in top] == [("GET / HTTP/1.1", 3), ("GET /a HTTP/1.1", 1)]

@@ -21,46 +21,46 @@ def row(number, attacker, defender, **extra):
 @pytest.fixture
 def folder(spark, tmp_path):
     # Made-up battles with NULL kings, trailing blanks, case variants and copies.
-    rows = [row(1, "Robb", "Joffrey", attacker_outcome="win",
+    rows = [row(1, "Roan", "Jorrel", attacker_outcome="win",
                 attacker_commander="A, B, A", defender_commander=" C ,, D"),
-            row(2, "Robb", None, attacker_outcome="loss", attacker_commander="A"),
-            row(3, "Robb ", "Robb ", attacker_outcome=None),
-            row(4, None, "Robb"),
+            row(2, "Roan", None, attacker_outcome="loss", attacker_commander="A"),
+            row(3, "Roan ", "Roan ", attacker_outcome=None),
+            row(4, None, "Roan"),
             row(5, None, None, attacker_outcome="draw"),
-            row(6, "ROBB", "Joffrey"),
-            row(7, "Balon", "Joffrey"),
-            row(8, "Balon", "Joffrey", name="Copy", year=3),
-            row(9, "Balon", "Joffrey", name="Copy", year=3),
-            row(10, "Stannis", "Joffrey")]
+            row(6, "ROAN", "Jorrel"),
+            row(7, "Bren", "Jorrel"),
+            row(8, "Bren", "Jorrel", name="Copy", year=3),
+            row(9, "Bren", "Jorrel", name="Copy", year=3),
+            row(10, "Sarn", "Jorrel")]
     return write_tables(spark, tmp_path, battle_records=(rows, BATTLES))
 
 
 def test_counts_keep_null_and_exact_text(spark, folder):
     got = {r[0]: r[1] for r in b.battles_by_attacker(spark, folder).collect()}
-    assert got == {"Robb": 2, "Robb ": 1, None: 2, "ROBB": 1, "Balon": 3, "Stannis": 1}
+    assert got == {"Roan": 2, "Roan ": 1, None: 2, "ROAN": 1, "Bren": 3, "Sarn": 1}
 
 
 def test_top_attackers_null_last_in_ties(spark, folder):
     rows = [tuple(r) for r in b.battles_top_attackers(spark, folder, n=3).collect()]
-    assert rows == [(1, "Balon", 3), (2, "Robb", 2), (3, None, 2)]
+    assert rows == [(1, "Bren", 3), (2, "Roan", 2), (3, None, 2)]
 
 
 def test_limit_then_sort_picks_by_king_first(spark, folder):
     rows = [tuple(r) for r in b.battles_limit_then_sort(spark, folder, n=2).collect()
             if r["side"] == "attacker"]
-    assert rows == [("attacker", 1, "Balon", 3), ("attacker", 2, "ROBB", 1)]
+    assert rows == [("attacker", 1, "Bren", 3), ("attacker", 2, "ROAN", 1)]
 
 
 def test_describe_writes_null(spark, folder):
     got = {r[0]: r[1] for r in b.battles_describe(spark, folder).collect()}
     assert got[2] == "Battle Number 2 was defended by null."
-    assert got[3] == "Battle Number 3 was defended by Robb ."
+    assert got[3] == "Battle Number 3 was defended by Roan ."
 
 
 def test_involvement_counts_both_sides_twice(spark, folder):
     got = {r["king"]: tuple(r)[1:] for r in b.battles_king_involvement(spark, folder).collect()}
-    assert got["Robb "] == (1, 1, 2, 1)
-    assert got["Robb"] == (2, 1, 3, 0)
+    assert got["Roan "] == (1, 1, 2, 1)
+    assert got["Roan"] == (2, 1, 3, 0)
     assert None not in got
 
 
@@ -97,9 +97,9 @@ def test_csv_loader_keeps_quotes_blanks_and_empty_integers(spark, tmp_path):
     header = ",".join(BATTLES.fieldNames())
     # Made-up records covering quoted commas, doubled quotes, blanks and line breaks.
     records = [
-        '"Battle of the ""Green"" Fork",298,1,"Robb Stark ",,,,,,,,,,win,pitched battle,'
-        '1,0,,"4,000",,"Roose, Walder",1,"Green Fork ",The Riverlands,""',
-        'Siege,299,2,,Joffrey,,,,,,,,,,,,,,,,,,Riverrun,,"line one\nline two"',
+        '"Fight at the ""Salt"" Mill",298,1,"Ova the Tall ",,,,,,,,,,win,pitched battle,'
+        '1,0,,"4,000",,"Pell, Marn",1,"Salt Mill ",The Lowlands,""',
+        'Siege,299,2,,Quill,,,,,,,,,,,,,,,,,,Tarn,,"line one\nline two"',
     ]
     path = os.path.join(str(tmp_path), "battles.csv")
     with open(path, "w", encoding="utf-8", newline="") as fh:
@@ -111,9 +111,22 @@ def test_csv_loader_keeps_quotes_blanks_and_empty_integers(spark, tmp_path):
         fh.write(header + "\n" + "\n".join(records))
     rows = {r["battle_number"]: r for r in load_battles_csv(spark, path).collect()}
     first, second = rows[1], rows[2]
-    assert first["name"] == 'Battle of the "Green" Fork'
-    assert first["attacker_king"] == "Robb Stark " and first["defender_king"] is None
-    assert first["defender_commander"] == "Roose, Walder" and first["attacker_size"] is None
-    assert first["defender_size"] == 4000 and first["location"] == "Green Fork "
+    assert first["name"] == 'Fight at the "Salt" Mill'
+    assert first["attacker_king"] == "Ova the Tall " and first["defender_king"] is None
+    assert first["defender_commander"] == "Pell, Marn" and first["attacker_size"] is None
+    assert first["defender_size"] == 4000 and first["location"] == "Salt Mill "
     assert first["note"] == ""
     assert second["attacker_king"] is None and second["note"] == "line one\nline two"
+
+
+def test_csv_folder_is_read_whole_and_checks_each_header(spark, tmp_path):
+    names = BATTLES.fieldNames()
+    record = lambda number: ",".join(str(number) if name == "battle_number" else "" for name in names)
+    for i in range(3):
+        (tmp_path / f"{i}.csv").write_text(",".join(names) + "\n" + record(i) + "\n", encoding="utf-8")
+    loaded = load_battles_csv(spark, str(tmp_path))
+    assert sorted(r["battle_number"] for r in loaded.collect()) == [0, 1, 2]
+    swapped = names[:3] + [names[4], names[3]] + names[5:]
+    (tmp_path / "3.csv").write_text(",".join(swapped) + "\n" + record(3) + "\n", encoding="utf-8")
+    with pytest.raises(Exception, match="(?i)header"):
+        load_battles_csv(spark, str(tmp_path)).collect()

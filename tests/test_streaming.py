@@ -168,3 +168,17 @@ def test_log_lines_stream_from_text_files(spark, tmp_path):
                           available_now=True).awaitTermination()
     assert sl.current_class_counts(spark, out).collect() == \
         al.log_status_class_counts(spark, folder).collect()
+
+
+@pytest.mark.parametrize("start", [
+    lambda stream, out, cp: sw.start_ingest(stream, out, cp, available_now=True, preview_rows=0),
+    lambda stream, out, cp: sw.start_daily_precip(stream, out, cp, available_now=True),
+])
+def test_another_checkpoint_over_existing_output_is_refused(spark, staged, tmp_path, start):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(staged[:1], landing)
+    start(stream_messages(spark, landing), out, str(tmp_path / "first")).awaitTermination()
+    before = {path: os.path.getmtime(path) for path in glob.glob(out + "/**", recursive=True)}
+    with pytest.raises(Exception, match="another checkpoint"):
+        start(stream_messages(spark, landing), out, str(tmp_path / "second")).awaitTermination()
+    assert before == {path: os.path.getmtime(path) for path in glob.glob(out + "/**", recursive=True)}

@@ -211,3 +211,36 @@ def test_daily_mean_temperature_is_exact(spark, tmp_path):
     assert (rows[2]["min_temperature"], rows[2]["max_temperature"]) == (-4.5, 3.7)
     assert math.isnan(rows[3]["mean_temperature"]) and math.isnan(rows[3]["max_temperature"])
     assert rows[3]["min_temperature"] == 1.0
+
+
+def test_amounts_beyond_twelve_decimals_are_summed(spark, tmp_path):
+    tiny = feed(spark, tmp_path, [BASE.replace(",0.6,", ",4e-13,"), BASE.replace(",0.6,", ",4e-13,")])
+    assert w.weather_daily_precip(spark, tiny).first()["precipitation"] == pytest.approx(8e-13)
+    assert w.weather_top_wet_stations(spark, tiny).first()["precipitation"] == pytest.approx(4e-13)
+
+
+def test_mean_of_huge_and_tiny_temperatures(spark, tmp_path):
+    folder = feed(spark, tmp_path, [BASE.replace(",5.0,", ",3e20,"),
+                                    BASE.replace(",2024,1,2,3,5.0,", ",2024,1,2,4,1e20,"),
+                                    BASE.replace(",2024,1,2,3,5.0,", ",2024,1,3,4,4e-13,")])
+    means = {r["day"]: r["mean_temperature"] for r in w.weather_daily_temperature_stats(spark, folder).collect()}
+    assert means == {2: pytest.approx(2e20), 3: pytest.approx(4e-13)}
+
+
+def test_lateness_in_any_year(spark, tmp_path):
+    dates = ["2024,1,1,3", "2024,1,1,5", "2023,12,31,5", "300000,1,1,0", "999999999,1,1,0", "2023,2,29,0",
+             "1600,2,29,12", "2023,1,1,24", "-300000,1,2,5"]
+    folder = feed(spark, tmp_path, [BASE.replace("2024,1,2,3", date) for date in dates])
+    found = {r["msg_offset"]: r["lateness_hours"] for r in w.weather_late_readings(spark, folder).collect()}
+    leap = (T0 - dt.datetime(1600, 2, 29, 12)).total_seconds() / 3600
+    # -300000 lies 755 whole calendar cycles and 24 years before 2024, 2000 and 2024 being leap years alike
+    far = (755 * 146097 + (dt.date(2024, 1, 2) - dt.date(2000, 1, 2)).days) * 24
+    assert found == {0: pytest.approx(26), 1: pytest.approx(24 + 1 / 60), 2: pytest.approx(48 + 2 / 60),
+                     6: pytest.approx(leap + 0.1), 8: pytest.approx(far + 8 / 60)}
+
+
+def test_station_history_reads_one_station_and_writes_nothing(spark, data_root):
+    history = w.weather_station_history(spark, data_dir("sf0.001"))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line and "one_hour_precip" in line]
+    assert scans and all("EqualTo(wsid," in line for line in scans)
