@@ -14,11 +14,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tessera.plans import access_logs, battles, weather
+from tessera.plans import access_logs, battles, log_archive, weather
 from tessera.streaming import logs as stream_logs
 from tessera.streaming import weather as stream_weather
 
-MODULES = (access_logs, battles, weather, stream_logs, stream_weather)
+MODULES = (access_logs, log_archive, battles, weather, stream_logs, stream_weather)
 PREFIXES = ("log_", "battles_", "weather_")
 
 

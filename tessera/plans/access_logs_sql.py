@@ -17,7 +17,12 @@ _CLASSES = """(VALUES (1, 'info'), (2, 'success'), (3, 'redirect'), (4, 'client_
 
 _KNOWN = "(SELECT DISTINCT status FROM status_catalog WHERE status IS NOT NULL)"
 
-_PARSED = f"""(SELECT log_file, line_no, line,
+# The instant of a date_time field, in UTC; NULL when unreadable.
+REQUEST_TIME = """(CASE WHEN regexp_full_match(date_time,
+      '\\[[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\\]')
+    THEN try_strptime(substr(date_time, 2, 26), '%d/%b/%Y:%H:%M:%S %z') END AT TIME ZONE 'UTC')"""
+
+PARSED = f"""(SELECT log_file, line_no, line,
     nullif(regexp_extract(line, '{_P}', 1), '') AS ip,
     regexp_extract(line, '{_P}', 2) AS client, regexp_extract(line, '{_P}', 3) AS user_name,
     regexp_extract(line, '{_P}', 4) AS date_time, regexp_extract(line, '{_P}', 5) AS request,
@@ -26,10 +31,10 @@ _PARSED = f"""(SELECT log_file, line_no, line,
   FROM access_lines WHERE regexp_matches(line, '{_P}'))"""
 
 _JOINED = f"""(SELECT p.*, {_CLASS.format(s='p.status')} AS status_class
-  FROM {_PARSED} p JOIN {_KNOWN} c ON p.status = c.status)"""
+  FROM {PARSED} p JOIN {_KNOWN} c ON p.status = c.status)"""
 
 LOG_PARSE = f"""SELECT log_file, line_no, ip, client, user_name, date_time, request, status,
-  bytes, referer, agent FROM {_PARSED} t"""
+  bytes, referer, agent FROM {PARSED} t"""
 
 LOG_VALID_LINES = f"""SELECT log_file, line_no, line FROM access_lines
 WHERE regexp_matches(line, '{_P}')"""
@@ -39,7 +44,7 @@ WHERE NOT regexp_matches(line, '{_P}')"""
 
 LOG_CATALOG_JOIN = f"""SELECT log_file, line_no, status, status_class FROM {_JOINED} t"""
 
-LOG_UNLISTED_STATUS = f"""SELECT log_file, line_no, status FROM {_PARSED} p
+LOG_UNLISTED_STATUS = f"""SELECT log_file, line_no, status FROM {PARSED} p
 WHERE status NOT IN (SELECT status FROM {_KNOWN} c)"""
 
 LOG_STATUS_CATALOG = f"""SELECT status, {_CLASS.format(s='status')} AS status_class
@@ -47,11 +52,11 @@ FROM {_KNOWN} c"""
 
 LOG_STATUS_CODE_COUNTS = f"""SELECT status, {_CLASS.format(s='status')} AS status_class,
   status IN (SELECT status FROM {_KNOWN} c) AS listed, count(*) AS requests
-FROM {_PARSED} p GROUP BY status"""
+FROM {PARSED} p GROUP BY status"""
 
 LOG_STATUS_CLASSIFY = f"""SELECT status, {_CLASS.format(s='status')} AS status_class,
   status IN (SELECT status FROM {_KNOWN} c) AS listed
-FROM (SELECT DISTINCT status FROM {_PARSED} p) d"""
+FROM (SELECT DISTINCT status FROM {PARSED} p) d"""
 
 LOG_STATUS_CLASS_COUNTS = f"""SELECT k.status_class, count(j.status) AS requests
 FROM {_CLASSES} LEFT JOIN {_JOINED} j ON j.status_class = k.status_class
@@ -87,15 +92,11 @@ LOG_STATUS_CLASS_BY_FILE = f"""SELECT log_file,
   count(*) FILTER (WHERE outcome = 'no_match') AS no_match
 FROM {_OUTCOMES} o GROUP BY log_file"""
 
-LOG_DAILY_STATUS_CLASS_COUNTS = f"""SELECT CAST(CASE WHEN regexp_full_match(date_time,
-      '\\[[0-9]{{2}}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}\\]')
-    THEN try_strptime(substr(date_time, 2, 26), '%d/%b/%Y:%H:%M:%S %z') END AT TIME ZONE 'UTC' AS DATE) AS day,
+LOG_DAILY_STATUS_CLASS_COUNTS = f"""SELECT CAST({REQUEST_TIME} AS DATE) AS day,
   status_class, count(*) AS requests
 FROM {_JOINED} j GROUP BY 1, 2"""
 
-LOG_HOURLY_STATUS_CLASS_COUNTS = f"""SELECT date_trunc('hour', CASE WHEN regexp_full_match(date_time,
-      '\\[[0-9]{{2}}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}\\]')
-    THEN try_strptime(substr(date_time, 2, 26), '%d/%b/%Y:%H:%M:%S %z') END AT TIME ZONE 'UTC') AS hour,
+LOG_HOURLY_STATUS_CLASS_COUNTS = f"""SELECT date_trunc('hour', {REQUEST_TIME}) AS hour,
   status_class, count(*) AS requests
 FROM {_JOINED} j GROUP BY 1, 2"""
 
@@ -107,12 +108,12 @@ GROUP BY k.status_class"""
 
 LOG_TOP_IPS = f"""SELECT CAST(row_number() OVER (ORDER BY requests DESC, ip) AS INTEGER) AS rank,
   ip, requests
-FROM (SELECT ip, count(*) AS requests FROM {_PARSED} p WHERE ip IS NOT NULL GROUP BY ip) t
+FROM (SELECT ip, count(*) AS requests FROM {PARSED} p WHERE ip IS NOT NULL GROUP BY ip) t
 ORDER BY requests DESC, ip LIMIT 10"""
 
 LOG_TOP_REQUESTS = f"""SELECT CAST(row_number() OVER (ORDER BY requests DESC, request) AS INTEGER)
   AS rank, request, requests
-FROM (SELECT request, count(*) AS requests FROM {_PARSED} p GROUP BY request) t
+FROM (SELECT request, count(*) AS requests FROM {PARSED} p GROUP BY request) t
 ORDER BY requests DESC, request LIMIT 10"""
 
 LOG_DEDUP_LINES = "SELECT DISTINCT log_file, line_no, line FROM access_lines"
@@ -122,7 +123,7 @@ LOG_ERROR_RATE_BY_IP = f"""SELECT ip, count(*) AS requests,
   count(*) FILTER (WHERE status LIKE '5%') AS server_errors,
   (count(*) FILTER (WHERE status LIKE '4%') + count(*) FILTER (WHERE status LIKE '5%'))
     / count(*) AS error_share
-FROM {_PARSED} p WHERE ip IS NOT NULL GROUP BY ip"""
+FROM {PARSED} p WHERE ip IS NOT NULL GROUP BY ip"""
 
 LOG_FILES_READ = """SELECT CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1)
   ELSE line END AS line FROM access_lines"""

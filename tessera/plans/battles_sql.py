@@ -89,3 +89,28 @@ BATTLES_DUPLICATE_ENTRIES = f"""SELECT battle_number, first_number FROM (
 WHERE copies > 1"""
 
 BATTLES_PROJECT = BATTLES_TYPED_SCAN
+
+_SPELLINGS = """(SELECT lower(name) AS king, name, row_number() OVER (PARTITION BY lower(name)
+    ORDER BY n DESC, name) AS place
+  FROM (SELECT trim(king, ' ') AS name, count(*) AS n FROM {sides} s WHERE king IS NOT NULL GROUP BY 1) c)
+""".format(sides=_SIDES)
+
+BATTLES_CLEAN_TABLE = f"""SELECT {_COLUMNS.replace("battle_number", "min(battle_number) AS battle_number")}
+FROM (SELECT b.* REPLACE (a.name AS attacker_king, d.name AS defender_king) FROM battle_records b
+  LEFT JOIN {_SPELLINGS} a ON a.place = 1 AND a.king = lower(trim(b.attacker_king, ' '))
+  LEFT JOIN {_SPELLINGS} d ON d.place = 1 AND d.king = lower(trim(b.defender_king, ' '))) u
+GROUP BY {_CONTENT}"""
+
+_HOUSES = f"""(SELECT DISTINCT battle_number, side, trim(house, ' ') AS house FROM (
+    SELECT battle_number, 'a' AS side, unnest([attacker_1, attacker_2, attacker_3, attacker_4]) AS house
+    FROM ({BATTLES_CLEAN_TABLE}) c
+    UNION ALL
+    SELECT battle_number, 'd', unnest([defender_1, defender_2, defender_3, defender_4])
+    FROM ({BATTLES_CLEAN_TABLE}) c) h
+  WHERE trim(house, ' ') <> '')"""
+
+BATTLES_HOUSE_RELATIONS = f"""SELECT l.house AS house_a, r.house AS house_b,
+  count(DISTINCT l.battle_number) FILTER (WHERE l.side = r.side) AS allied,
+  count(DISTINCT l.battle_number) FILTER (WHERE l.side <> r.side) AS opposed
+FROM {_HOUSES} l JOIN {_HOUSES} r ON l.battle_number = r.battle_number AND l.house < r.house
+GROUP BY 1, 2"""

@@ -14,7 +14,7 @@ micro-batch boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import weather as wx
@@ -25,7 +25,7 @@ from tessera.operators.rows import keep_rows
 from tessera.schemas import (DAY_KEY, HOUR_KEY, MESSAGE_ORDER, READING, READING_COLUMNS,
                              READING_VALUES)
 from tessera.session import run_dir
-from tessera.sinks.tables import write_and_read
+from tessera.sinks.tables import write_and_read, write_table
 from tessera.sources.feed import DEFAULT_TOPICS, read_messages
 from tessera.sources.tables import read_table
 
@@ -281,6 +281,52 @@ def weather_station_day_gaps(spark: SparkSession, tables: str) -> DataFrame:
         "missing_hours", (F.lit(24) - F.col("hours_reported")).cast("int"))
 
 
+def weather_station_monthly_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station and month with readings, the hours missing from the complete month.
+
+    Readings of impossible days or hours are not counted, but their month still has a row.
+    """
+    year, month = F.col("year"), F.col("month")
+    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    days = (F.when(month == 2, F.when(leap, 29).otherwise(28))
+            .when(month.isin(4, 6, 9, 11), 30).otherwise(31))
+    real = F.col("day").between(1, days) & F.col("hour").between(0, 23)
+    per_month = weather_latest_reading(spark, tables).where(month.between(1, 12)).groupBy(
+        "wsid", "year", "month").agg(F.count_if(real).cast("int").alias("hours_reported"))
+    return per_month.select("wsid", "year", "month", (days * 24).alias("hours_expected"), "hours_reported",
+                            (days * 24 - F.col("hours_reported")).alias("missing_hours"))
+
+
+def heaviest_rain(readings: DataFrame, hours: int = 24, block_hours: int = 4096) -> DataFrame:
+    """Per station, the most precipitation within ``hours`` consecutive hours, and the start of
+    the last of them (the earliest such window).
+
+    ``readings`` holds one row per station-hour; impossible dates and hours, years outside 1 to
+    9999 and negative amounts are ignored.  A station's time is cut into blocks, each computed by
+    itself; the last hours of a block are copied to the next one, whose first windows need them.
+    So no task has to hold a station's whole history.
+    """
+    reach = hours - 1
+    at = hour_number(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
+    rain = readings.where(F.col("year").between(1, 9999) & (F.col("one_hour_precip") >= 0)).select(
+        "wsid", "one_hour_precip", at.alias("at")).where(F.col("at").isNotNull())
+    own = F.floor(F.col("at") / block_hours)
+    blocks = rain.withColumn("own", own).withColumn("block", F.explode(F.sequence(
+        "own", F.floor((F.col("at") + reach) / block_hours))))
+    window = Window.partitionBy("wsid", "block").orderBy("at").rangeBetween(-reach, 0)
+    total = F.sum(exact_part("one_hour_precip")).over(window).cast("double") \
+        + F.sum(left_out("one_hour_precip")).over(window)
+    totals = blocks.withColumn("total", total).where(F.col("own") == F.col("block"))
+    return totals.groupBy("wsid").agg(
+        F.max("total").alias("max_precip"),
+        F.timestamp_seconds(F.max_by("at", F.struct(F.col("total"), -F.col("at"))) * 3600).alias("window_end"))
+
+
+def weather_heaviest_rain(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station, the most rain within any 24 consecutive hours of its latest readings."""
+    return heaviest_rain(weather_latest_reading(spark, tables))
+
+
 def weather_duplicate_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Message texts sent more than once, with copies and first / last arrival."""
     values = weather_message_values(spark, tables)
@@ -357,13 +403,23 @@ def weather_distinct_station_hours_approx(spark: SparkSession, tables: str,
 
 # ---------------------------------------------------------------- merges and layout
 
+def merged_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """``stored_readings`` with the feed's latest readings upserted."""
+    stored = read_table(spark, tables, "stored_readings").select(*READING_COLUMNS)
+    return upsert(stored, weather_latest_reading(spark, tables), HOUR_KEY)
+
+
+def merged_counters(spark: SparkSession, tables: str) -> DataFrame:
+    """``stored_daily_precip`` with the feed's integer counter increments added."""
+    stored = read_table(spark, tables, "stored_daily_precip").select(*DAY_KEY, "precipitation")
+    return add_counters(stored, weather_daily_precip_counter(spark, tables), DAY_KEY, "precipitation")
+
+
 def weather_upsert_merge(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Upsert the feed's latest readings into ``stored_readings`` and write the merged
     raw readings table (laid out like :func:`write_layout`); returns the table."""
-    stored = read_table(spark, tables, "stored_readings").select(*READING_COLUMNS)
-    merged = upsert(stored, weather_latest_reading(spark, tables), HOUR_KEY)
     path = out or run_dir(spark, "weather_upsert_merge")
-    write_layout(merged, path)
+    write_layout(merged_readings(spark, tables), path)
     return read_layout(spark, path)
 
 
@@ -388,13 +444,32 @@ def weather_station_history(spark: SparkSession, tables: str, wsid: str = DEFAUL
 def weather_increment_merge(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Add the feed's integer counter increments to ``stored_daily_precip``; writes the
     updated counter table and returns it."""
-    stored = read_table(spark, tables, "stored_daily_precip").select(*DAY_KEY, "precipitation")
-    merged = add_counters(stored, weather_daily_precip_counter(spark, tables), DAY_KEY,
-                          "precipitation")
-    return write_and_read(spark, merged, out or run_dir(spark, "weather_increment_merge"))
+    return write_and_read(spark, merged_counters(spark, tables), out or run_dir(spark, "weather_increment_merge"))
+
+
+def reconcile(readings: DataFrame, counters: DataFrame) -> DataFrame:
+    """Station-days whose counter differs from the sum of their readings, or that only one
+    table has (the other total is NULL).
+
+    Each reading is cut to a whole number first, as the counter does; amounts that are no
+    finite number below 1e14 count as 0.
+    """
+    amount = F.col("one_hour_precip")
+    whole = F.when(F.abs(amount) < F.lit(wx.PRECIP_LIMIT), amount.cast("bigint")).otherwise(0)
+    raw = readings.groupBy(*DAY_KEY).agg(F.sum(whole).alias("raw_total"))
+    daily = counters.select(*DAY_KEY, F.col("precipitation").alias("daily_total"))
+    return raw.join(daily, list(DAY_KEY), "full_outer").where(
+        ~F.col("raw_total").eqNullSafe(F.col("daily_total")))
+
+
+def weather_precip_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+    """Station-days where the daily counter and the raw readings disagree after the feed was
+    merged into both stored tables."""
+    return reconcile(merged_readings(spark, tables), merged_counters(spark, tables))
 
 
-def write_layout(readings: DataFrame, path: str, overwrite: bool = False) -> None:
+def write_layout(readings: DataFrame, path: str, overwrite: bool = False, fmt: str = "parquet",
+                 options: dict | None = None) -> None:
     """Write readings partitioned by year and month, each station's rows together and
     newest first inside every file.
 
@@ -405,14 +480,13 @@ def write_layout(readings: DataFrame, path: str, overwrite: bool = False) -> Non
     """
     order = [F.col("year"), F.col("month"), F.col("wsid"), F.desc("day"), F.desc("hour")]
     laid_out = readings.repartitionByRange(*order).sortWithinPartitions(*order)
-    (laid_out.write.mode("overwrite" if overwrite else "errorifexists")
-     .partitionBy("year", "month").parquet(path))
+    write_table(laid_out, path, overwrite, ["year", "month"], fmt, options)
 
 
-def read_layout(spark: SparkSession, path: str) -> DataFrame:
+def read_layout(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read a table written by :func:`write_layout`, columns in reading order; filters
     on year and month prune partitions, filters on wsid reach the Parquet scan."""
-    return spark.read.schema(READING).parquet(path).select(*READING_COLUMNS)
+    return spark.read.schema(READING).format(fmt).options(**(options or {})).load(path).select(*READING_COLUMNS)
 
 
 def weather_table_layout(spark: SparkSession, tables: str, out: str | None = None,

@@ -176,3 +176,33 @@ WEATHER_PRECIP_DEFAULT = f"""SELECT topic, partition_id, msg_offset,
 FROM {_CHECKED} c WHERE reason IS NULL"""
 
 WEATHER_INGEST_DAILY_PRECIP = WEATHER_DAILY_PRECIP
+
+WEATHER_INGEST_SNAPSHOT = f"""SELECT l.*, d.precipitation AS day_precipitation
+FROM {_LATEST} l JOIN ({WEATHER_DAILY_PRECIP}) d
+  ON d.wsid = l.wsid AND d.year = l.year AND d.month = l.month AND d.day = l.day"""
+
+WEATHER_STATION_MONTHLY_GAPS = f"""SELECT wsid, year, month, CAST(days * 24 AS INTEGER) AS hours_expected,
+  CAST(reported AS INTEGER) AS hours_reported, CAST(days * 24 - reported AS INTEGER) AS missing_hours
+FROM (SELECT wsid, year, month, days,
+        count(*) FILTER (WHERE day BETWEEN 1 AND days AND hour BETWEEN 0 AND 23) AS reported
+      FROM (SELECT *, day(last_day(make_date(2000 + (year % 400 + 400) % 400, month, 1))) AS days
+            FROM {_LATEST} l WHERE month BETWEEN 1 AND 12) m
+      GROUP BY wsid, year, month, days) g"""
+
+WEATHER_HEAVIEST_RAIN = f"""SELECT wsid, CAST(total AS DOUBLE) AS max_precip, hour_start AS window_end
+FROM (SELECT wsid, total, hour_start, row_number() OVER (PARTITION BY wsid ORDER BY total DESC, hour_start) AS place
+  FROM (SELECT wsid, hour_start, sum(CAST(one_hour_precip AS DECIMAL(38, 12))) OVER (PARTITION BY wsid
+          ORDER BY hour_start RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW) AS total
+    FROM (SELECT wsid, one_hour_precip, CAST(TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE)
+            AS TIMESTAMP) + to_hours(hour) AS hour_start
+          FROM {_LATEST} l WHERE year BETWEEN 1 AND 9999 AND hour BETWEEN 0 AND 23 AND one_hour_precip >= 0) r
+    WHERE hour_start IS NOT NULL) w) p
+WHERE place = 1"""
+
+WEATHER_PRECIP_RECONCILE = f"""SELECT wsid, year, month, day, raw_total, daily_total
+FROM (SELECT wsid, year, month, day, CAST(sum(CASE WHEN isfinite(one_hour_precip) AND abs(one_hour_precip) < 1e14
+          THEN CAST(trunc(one_hour_precip) AS BIGINT) ELSE 0 END) AS BIGINT) AS raw_total
+      FROM ({WEATHER_UPSERT_MERGE}) m GROUP BY wsid, year, month, day) r
+FULL JOIN (SELECT wsid, year, month, day, precipitation AS daily_total FROM ({WEATHER_INCREMENT_MERGE}) i) d
+  USING (wsid, year, month, day)
+WHERE raw_total IS DISTINCT FROM daily_total"""

@@ -1,4 +1,4 @@
-"""Writing result tables as Parquet folders."""
+"""Writing result tables as folders of Parquet or another file format."""
 
 from __future__ import annotations
 
@@ -9,23 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, overwrite: bool = False,
-                partition_by: Sequence[str] | None = None) -> None:
-    """Write ``df`` to ``path``; an existing table is replaced only when asked."""
-    writer = df.write.mode("overwrite" if overwrite else "errorifexists")
+                partition_by: Sequence[str] | None = None, fmt: str = "parquet",
+                options: dict | None = None) -> None:
+    """Write ``df`` to ``path``; an existing table is replaced only when asked.
+
+    ``fmt`` and ``options`` are those of ``DataFrame.write``.
+    """
+    writer = df.write.mode("overwrite" if overwrite else "errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, overwrite: bool = False,
-                   partition_by: Sequence[str] | None = None) -> DataFrame:
+                   partition_by: Sequence[str] | None = None, fmt: str = "parquet",
+                   options: dict | None = None) -> DataFrame:
     """Write ``df`` and return the written table, columns in ``df``'s order.
 
     Reading the written files back cuts the lineage: later steps start from the
     table, not from the plan that produced it.
     """
-    write_table(df, path, overwrite=overwrite, partition_by=partition_by)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    write_table(df, path, overwrite, partition_by, fmt, options)
+    return spark.read.schema(df.schema).format(fmt).options(**(options or {})).load(path).select(*df.columns)
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> None:

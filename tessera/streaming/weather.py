@@ -28,9 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.latest import latest_per_key
 from tessera.plans import weather as wp
-from tessera.schemas import DAY_KEY, HOUR_KEY, MESSAGE_ORDER, READING_COLUMNS, READING_VALUES
+from tessera.schemas import (DAILY_PRECIP, DAY_KEY, HOUR_KEY, MESSAGE_ORDER, READING_COLUMNS,
+                             READING_VALUES)
 from tessera.session import run_dir
-from tessera.sinks.tables import for_one_query, write_batch
+from tessera.sinks.tables import for_one_query, write_batch, write_table
 from tessera.sources.feed import DEFAULT_TOPICS, stream_messages
 
 BATCH_INTERVAL = "2 seconds"
@@ -102,12 +103,17 @@ def rejects(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rejects").select(*wp.POSITION, "line", "reason")
 
 
-def snapshot(spark: SparkSession, out: str, target: str) -> None:
-    """Write the current raw readings (station / time layout) and daily totals of an
-    ingest to new tables under ``target``, so readers need not resolve every batch
-    folder.  ``target`` must not exist yet."""
-    wp.write_layout(raw_readings(spark, out), f"{target}/raw_readings")
-    daily_totals(spark, out).write.mode("errorifexists").parquet(f"{target}/daily_precip")
+def snapshot(spark: SparkSession, out: str, target: str, fmt: str = "parquet", options: dict | None = None,
+             readings_table: str = "raw_readings", daily_table: str = "daily_precip") -> None:
+    """Write the current raw readings and daily totals of an ingest as two plain tables under
+    ``target``, so readers need not resolve every batch folder.
+
+    Both keep each station's rows together, newest first.  The tables must not exist yet.
+    """
+    wp.write_layout(raw_readings(spark, out), f"{target}/{readings_table}", fmt=fmt, options=options)
+    newest_first = [F.col("wsid"), F.desc("year"), F.desc("month"), F.desc("day")]
+    totals = daily_totals(spark, out).repartitionByRange(*newest_first).sortWithinPartitions(*newest_first)
+    write_table(totals, f"{target}/{daily_table}", fmt=fmt, options=options)
 
 
 # ---------------------------------------------------------------- stateful streams
@@ -220,20 +226,43 @@ def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str |
     return out, checkpoint or f"{out}/_checkpoint"
 
 
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Let a query that runs at intervals process all that has arrived, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def weather_ingest_stream(spark: SparkSession, tables: str, topics: str = DEFAULT_TOPICS,
                           out: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Run the fan-out ingest over the stored feed until it has caught up, and return
-    the raw readings table (latest reading per station-hour).
+    """Run the fan-out ingest over the stored feed, a micro-batch every 2 seconds, until it has
+    caught up, and return the raw readings table (latest reading per station-hour).
 
     The daily table is :func:`daily_totals` of the same ``out``, the reject table
     :func:`rejects`.
     """
     out, checkpoint = _folders(spark, "weather_ingest_stream", out, checkpoint)
-    start_ingest(feed_stream(spark, tables, topics), out, checkpoint,
-                 available_now=True).awaitTermination()
+    run_until_caught_up(start_ingest(feed_stream(spark, tables, topics), out, checkpoint))
     return raw_readings(spark, out)
 
 
+def weather_ingest_snapshot(spark: SparkSession, tables: str, out: str | None = None,
+                            target: str | None = None, fmt: str = "parquet", options: dict | None = None,
+                            readings_table: str = "raw_readings",
+                            daily_table: str = "daily_precip") -> DataFrame:
+    """Run the ingest as :func:`weather_ingest_stream` does, save its tables with
+    :func:`snapshot`, and return the saved readings with their day's saved total."""
+    out, checkpoint = _folders(spark, "weather_ingest_snapshot", out, None)
+    target = target or run_dir(spark, "weather_snapshot")
+    run_until_caught_up(start_ingest(feed_stream(spark, tables), out, checkpoint))
+    snapshot(spark, out, target, fmt, options, readings_table, daily_table)
+    readings = wp.read_layout(spark, f"{target}/{readings_table}", fmt, options)
+    totals = spark.read.schema(DAILY_PRECIP).format(fmt).options(**(options or {})).load(f"{target}/{daily_table}")
+    joined = readings.join(totals.withColumnRenamed("precipitation", "day_precipitation"), list(DAY_KEY), "left")
+    return joined.select(*READING_COLUMNS, "day_precipitation")
+
+
 def weather_ingest_daily_precip(spark: SparkSession, tables: str,
                                 topics: str = DEFAULT_TOPICS, out: str | None = None,
                                 checkpoint: str | None = None) -> DataFrame:
