@@ -66,8 +66,9 @@ def classify(values: DataFrame) -> DataFrame:
     return typed.select(*POSITION, "line", *READING_COLUMNS, reason.alias("reason"))
 
 
-def parse_messages(values: DataFrame, strict: bool = False) -> DataFrame:
+def parse_messages(values: DataFrame, strict: bool = False, position: tuple[str, ...] = POSITION) -> DataFrame:
     """Valid messages as typed readings: position columns then the 14 reading columns.
+    Position columns that ``position`` leaves out are not read.
 
     Rows are kept by a generator rather than a filter, so the token checks are not
     copied below the projection and evaluated twice.  With ``strict`` the job fails
@@ -80,7 +81,7 @@ def parse_messages(values: DataFrame, strict: bool = False) -> DataFrame:
                                          F.lit(") at offset "),
                                          F.col("msg_offset").cast("string")))
         reason = F.when(reason.isNotNull(), failure.cast("string"))
-    readings = checked.select(*POSITION, *READING_COLUMNS, reason.alias("reason"))
+    readings = checked.select(*position, *READING_COLUMNS, reason.alias("reason"))
     return keep_rows(readings, F.col("reason").isNull()).drop("reason")
 
 
@@ -90,9 +91,10 @@ def reject_messages(values: DataFrame) -> DataFrame:
     return keep_rows(checked, F.col("reason").isNotNull())
 
 
-def parsed_feed(spark: SparkSession, tables: str, topics: str = DEFAULT_TOPICS) -> DataFrame:
+def parsed_feed(spark: SparkSession, tables: str, topics: str = DEFAULT_TOPICS,
+                position: tuple[str, ...] = POSITION) -> DataFrame:
     """Valid readings of the stored feed, with each message's position."""
-    return parse_messages(message_values(read_messages(spark, tables, topics)))
+    return parse_messages(message_values(read_messages(spark, tables, topics)), position=position)
 
 
 def weather_parse(spark: SparkSession, tables: str, topics: str = DEFAULT_TOPICS) -> DataFrame:
@@ -171,12 +173,12 @@ def daily_counter(readings: DataFrame) -> DataFrame:
 
 def weather_daily_precip(spark: SparkSession, tables: str) -> DataFrame:
     """Precipitation per station-day over every valid message (retries add again)."""
-    return daily_precip(parsed_feed(spark, tables))
+    return daily_precip(parsed_feed(spark, tables, position=()))
 
 
 def weather_daily_precip_counter(spark: SparkSession, tables: str) -> DataFrame:
     """Precipitation per station-day as the integer counter stores it."""
-    return daily_counter(parsed_feed(spark, tables))
+    return daily_counter(parsed_feed(spark, tables, position=()))
 
 
 def weather_daily_precip_after_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -367,7 +369,7 @@ def weather_corrections(spark: SparkSession, tables: str) -> DataFrame:
     NULL equals NULL and NaN equals NaN when versions are compared.
     """
     version = F.struct(*READING_VALUES)
-    per_hour = parsed_feed(spark, tables).groupBy(*HOUR_KEY).agg(
+    per_hour = parsed_feed(spark, tables, position=()).groupBy(*HOUR_KEY).agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct(version).alias("versions"))
     return per_hour.where(F.col("versions") > 1)
 
@@ -395,7 +397,7 @@ def weather_distinct_station_hours_approx(spark: SparkSession, tables: str,
     each task sketches its rows, so the shuffle carries one sketch per month and task.
     """
     key = F.xxhash64("wsid", "day", "hour")
-    per_month = parsed_feed(spark, tables).groupBy("year", "month").agg(
+    per_month = parsed_feed(spark, tables, position=()).groupBy("year", "month").agg(
         F.hll_sketch_agg(key, lg_config_k).alias("_sketch"))
     return per_month.select("year", "month",
                             F.hll_sketch_estimate("_sketch").alias("station_hours"))
@@ -500,7 +502,7 @@ def weather_table_layout(spark: SparkSession, tables: str, out: str | None = Non
 def weather_precip_project(spark: SparkSession, tables: str) -> DataFrame:
     """Station, date and hourly precipitation of every valid message: the increments the
     daily table adds up."""
-    return parsed_feed(spark, tables).select("wsid", "year", "month", "day", "one_hour_precip")
+    return parsed_feed(spark, tables, position=()).select("wsid", "year", "month", "day", "one_hour_precip")
 
 
 def weather_precip_default(spark: SparkSession, tables: str) -> DataFrame:

@@ -54,12 +54,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below :func:`work_dir` for one run of one job."""
     base = work_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with the local file system."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, overwrite: bool = False,
@@ -42,6 +44,55 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{base.rstrip('/')}/batch_id={batch_id}")
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or None where nothing has been written yet."""
+    try:
+        return read()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def newest_base(spark: SparkSession, out: str) -> Row | None:
+    """The last batch that :func:`fold_batches` folded and the folder that holds the result."""
+    bases = if_present(lambda: spark.read.schema("last_batch long, folder string").parquet(f"{out}/bases"))
+    return bases.orderBy(F.desc("last_batch")).first() if bases else None
+
+
+def read_batches(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """Every row of a table written batch by batch: the newest base and the batches after it."""
+    batches, base = spark.read.parquet(f"{out}/{table}"), newest_base(spark, out)
+    if base is None:
+        return batches
+    later = batches.where(F.col("batch_id") > base.last_batch)
+    return spark.read.parquet(f"{out}/{base.folder}/{table}").unionByName(later, allowMissingColumns=True)
+
+
+def fold_batches(spark: SparkSession, out: str, folds: Mapping[str, Callable[[DataFrame], DataFrame]]) -> int | None:
+    """Fold the finished batches of the tables in ``folds`` into a new base, and return the last
+    batch that the newest base holds (None when there is none).
+
+    The newest batch of the first table may still be running, so it stays out; all before it are
+    complete.  A base counts only once it is listed in ``bases``, after all its tables are
+    written, so readers and a fold that was cut short do not disturb each other.  Folders of
+    folded batches are no longer read, and may be removed when no reader is left on them.
+    """
+    base = newest_base(spark, out)
+    newest = spark.read.parquet(f"{out}/{next(iter(folds))}").agg(F.max("batch_id")).first()[0]
+    folded = base.last_batch if base else None
+    if not newest or newest - 1 == folded:
+        return folded
+    last, folder = newest - 1, f"base-{uuid.uuid4().hex[:12]}"
+    for table, fold in folds.items():
+        rows = read_batches(spark, out, table)
+        rows = rows.where(F.col("batch_id").isNull() | (F.col("batch_id") <= last))
+        write_table(fold(rows), f"{out}/{folder}/{table}")
+    spark.createDataFrame([(last, folder)], "last_batch long, folder string").coalesce(1) \
+        .write.mode("append").parquet(f"{out}/bases")
+    return last
+
+
 def for_one_query(out: str, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """``work`` for the micro-batches of a stream, refusing output of another checkpoint.
 
@@ -56,12 +107,8 @@ def for_one_query(out: str, work: Callable[[DataFrame, int], None]) -> Callable[
         query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not checked:
             path = f"{out.rstrip('/')}/query"
-            try:
-                owners = [row.value for row in spark.read.text(path).collect()]
-            except AnalysisException as missing:
-                if missing.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                owners = []
+            known = if_present(lambda: spark.read.text(path))
+            owners = [row.value for row in known.collect()] if known else []
             if owners and owners != [query]:
                 raise ValueError(f"{out} holds the output of another checkpoint: continue with that one, "
                                  "or write to a new folder")

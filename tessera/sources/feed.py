@@ -17,6 +17,10 @@ from tessera.sources.tables import table_path
 
 DEFAULT_TOPICS = "wx.isd.hourly,wx.isd.backfill"
 
+# Bounds of one micro-batch, so that a backlog does not arrive as one.
+BYTES_PER_BATCH = 16 << 30
+MESSAGES_PER_BATCH = 100_000_000
+
 
 def subscription(topics: str | Iterable[str] = DEFAULT_TOPICS) -> list[str]:
     """Topic names from a comma-separated text (or a list): each trimmed of blanks,
@@ -48,15 +52,19 @@ def read_messages(spark: SparkSession, tables: str,
 def stream_messages(spark: SparkSession, location: str,
                     topics: str | Iterable[str] = DEFAULT_TOPICS,
                     files_per_batch: int | None = None,
-                    name_filter: str | None = None) -> DataFrame:
+                    name_filter: str | None = None,
+                    bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A stream of message files (Parquet, feed schema) landing under ``location``.
 
-    Each micro-batch picks up new files; ``files_per_batch`` bounds how many, and
-    ``name_filter`` (a glob) restricts which file names are read.
+    Each micro-batch picks up new files, at most about ``bytes_per_batch`` of them (but always
+    one file), or, when given, ``files_per_batch`` files.  So a backlog is worked off in
+    batches of bounded size.  ``name_filter`` (a glob) restricts which file names are read.
     """
     reader = spark.readStream.schema(MESSAGES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     return subscribe(reader.parquet(location), topics)
@@ -68,12 +76,15 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str,
     """A stream from Kafka, subscribed to the trimmed, de-duplicated topic list.
 
     Needs the Kafka connector on the classpath.  Offsets are tracked in the query's
-    checkpoint, so a restart resumes where the last committed batch ended.
+    checkpoint, so a restart resumes where the last committed batch ended.  A micro-batch
+    takes at most ``MESSAGES_PER_BATCH`` messages, unless ``options`` sets
+    ``maxOffsetsPerTrigger``.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(subscription(topics)))
-              .option("startingOffsets", "earliest"))
+              .option("startingOffsets", "earliest")
+              .option("maxOffsetsPerTrigger", MESSAGES_PER_BATCH))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return from_kafka(reader.load())

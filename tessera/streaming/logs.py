@@ -15,14 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import access_log as al
 from tessera.operators.categories import totals_by_category
-from tessera.operators.latest import latest_per_key
 from tessera.operators.rows import keep_rows
 from tessera.plans.access_logs import known_statuses, status_catalog
 from tessera.schemas import ACCESS_LINES
 from tessera.session import run_dir
-from tessera.sinks.tables import for_one_query, write_batch
-
-BATCH_INTERVAL = "2 seconds"
+from tessera.streaming.updates import BATCH_INTERVAL, current_rows, start_updates
 
 
 def start_class_counts(lines: DataFrame, catalog: DataFrame, out: str, checkpoint: str,
@@ -38,17 +35,12 @@ def start_class_counts(lines: DataFrame, catalog: DataFrame, out: str, checkpoin
                          F.col("status") != "")
     counts = (statuses.join(known_statuses(catalog), "status", "inner")
               .groupBy("status_class").agg(F.count(F.lit(1)).alias("requests")))
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(for_one_query(out, lambda df, bid: write_batch(df, f"{out}/updates", bid))))
-    writer = writer.trigger(availableNow=True) if available_now \
-        else writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_updates(counts, out, checkpoint, available_now, interval)
 
 
 def current_class_counts(spark: SparkSession, out: str) -> DataFrame:
     """The five current class counts, zeros included."""
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = latest_per_key(updates, ["status_class"], ["batch_id"], ["requests"])
+    latest = current_rows(spark, out, ["status_class"], ["requests"])
     return totals_by_category(latest, "status_class", al.STATUS_CLASSES,
                               {"requests": F.col("requests")}, "status_class")
 

@@ -12,11 +12,14 @@ of adding twice.  The tables are resolved on read:
   (:func:`daily_totals`);
 * rejects: every quarantined message with its reason (:func:`rejects`).
 
+:func:`compact` folds finished batches together, so that reads do not slow down as they pile up.
+
 The job keeps no Spark state, so it runs for any length of time; late messages are
 always accepted because keys come from the readings' own date fields.
 
 ``start_daily_precip`` and ``start_latest_reading`` keep the same results as Spark
-state (update mode, no watermark, so the state grows with the number of keys), and
+state (update mode, no watermark, so the state grows with the number of keys; see
+:mod:`tessera.streaming.updates`), and
 ``start_parse`` appends parsed readings to a Parquet table.
 """
 
@@ -31,18 +34,13 @@ from tessera.plans import weather as wp
 from tessera.schemas import (DAILY_PRECIP, DAY_KEY, HOUR_KEY, MESSAGE_ORDER, READING_COLUMNS,
                              READING_VALUES)
 from tessera.session import run_dir
-from tessera.sinks.tables import for_one_query, write_batch, write_table
+from tessera.sinks.tables import fold_batches, for_one_query, read_batches, write_batch, write_table
 from tessera.sources.feed import DEFAULT_TOPICS, stream_messages
+from tessera.streaming.updates import BATCH_INTERVAL, current_rows, start_updates, triggered
 
-BATCH_INTERVAL = "2 seconds"
 PREVIEW_ROWS = 10
 
 
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now \
-        else writer.trigger(processingTime=interval)
-
-
 # ---------------------------------------------------------------- fan-out ingest
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: str,
@@ -83,24 +81,36 @@ def start_ingest(messages: DataFrame, out: str, checkpoint: str,
               .foreachBatch(for_one_query(out, lambda df, bid: ingest_batch(df, bid, out, preview_rows))))
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, available_now, interval).start()
+    return triggered(writer, available_now, interval).start()
 
 
 def raw_readings(spark: SparkSession, out: str) -> DataFrame:
     """The raw readings table of an ingest: latest reading per station-hour."""
-    logged = spark.read.parquet(f"{out}/readings")
-    return wp.latest_readings(logged)
+    return wp.latest_readings(read_batches(spark, out, "readings"))
 
 
 def daily_totals(spark: SparkSession, out: str) -> DataFrame:
     """The daily precipitation table of an ingest: partial sums added up, as DOUBLE."""
-    partial = spark.read.parquet(f"{out}/daily")
-    return partial.groupBy(*DAY_KEY).agg(wp.total_of_parts())
+    return read_batches(spark, out, "daily").groupBy(*DAY_KEY).agg(wp.total_of_parts())
 
 
 def rejects(spark: SparkSession, out: str) -> DataFrame:
     """The reject table of an ingest."""
-    return spark.read.parquet(f"{out}/rejects").select(*wp.POSITION, "line", "reason")
+    return read_batches(spark, out, "rejects").select(*wp.POSITION, "line", "reason")
+
+
+def compact(spark: SparkSession, out: str) -> int | None:
+    """Fold the finished batches of an ingest into one base that later reads start from.
+
+    Run it from time to time, also while the ingest runs: results stay the same, and a read
+    costs the size of the tables plus the batches since.  Returns the last folded batch; see
+    :func:`tessera.sinks.tables.fold_batches`.
+    """
+    return fold_batches(spark, out, {
+        "readings": lambda rows: latest_per_key(rows, HOUR_KEY, MESSAGE_ORDER, (*MESSAGE_ORDER, *READING_VALUES)),
+        "daily": lambda rows: rows.groupBy(*DAY_KEY).agg(F.sum("precipitation").alias("precipitation"),
+                                                         F.sum("left_out").alias("left_out")),
+        "rejects": lambda rows: rows.select(*wp.POSITION, "line", "reason")})
 
 
 def snapshot(spark: SparkSession, out: str, target: str, fmt: str = "parquet", options: dict | None = None,
@@ -118,19 +128,6 @@ def snapshot(spark: SparkSession, out: str, target: str, fmt: str = "parquet", o
 
 # ---------------------------------------------------------------- stateful streams
 
-def _updates_writer(frame: DataFrame, out: str, checkpoint: str, available_now: bool,
-                    interval: str):
-    writer = (frame.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(for_one_query(out, lambda df, bid: write_batch(df, f"{out}/updates", bid))))
-    return _trigger(writer, available_now, interval)
-
-
-def _current(spark: SparkSession, out: str, keys, values) -> DataFrame:
-    """The newest emitted row per key across the per-batch update folders."""
-    updates = spark.read.parquet(f"{out}/updates")
-    return latest_per_key(updates, keys, ["batch_id"], values)
-
-
 def start_daily_precip(messages: DataFrame, out: str, checkpoint: str,
                        available_now: bool = False,
                        interval: str = BATCH_INTERVAL) -> StreamingQuery:
@@ -140,12 +137,12 @@ def start_daily_precip(messages: DataFrame, out: str, checkpoint: str,
     boundaries; there is no watermark, so a reading for any past day is added.
     """
     readings = wp.parse_messages(wp.message_values(messages))
-    return _updates_writer(wp.daily_precip_parts(readings), out, checkpoint, available_now, interval).start()
+    return start_updates(wp.daily_precip_parts(readings), out, checkpoint, available_now, interval)
 
 
 def daily_precip_state(spark: SparkSession, out: str) -> DataFrame:
     """The current daily totals of a :func:`start_daily_precip` stream."""
-    current = _current(spark, out, DAY_KEY, ["precipitation", "left_out"])
+    current = current_rows(spark, out, DAY_KEY, ["precipitation", "left_out"])
     return current.select(*DAY_KEY, (F.col("precipitation").cast("double") + F.col("left_out")).alias("precipitation"))
 
 
@@ -156,12 +153,12 @@ def start_latest_reading(messages: DataFrame, out: str, checkpoint: str,
     reading however late it arrives, decided by feed position, not by batch."""
     readings = wp.parse_messages(wp.message_values(messages))
     latest = latest_per_key(readings, HOUR_KEY, MESSAGE_ORDER, READING_VALUES)
-    return _updates_writer(latest, out, checkpoint, available_now, interval).start()
+    return start_updates(latest, out, checkpoint, available_now, interval)
 
 
 def latest_reading_state(spark: SparkSession, out: str) -> DataFrame:
     """The current latest readings of a :func:`start_latest_reading` stream."""
-    return _current(spark, out, HOUR_KEY, READING_VALUES).select(*READING_COLUMNS)
+    return current_rows(spark, out, HOUR_KEY, READING_VALUES).select(*READING_COLUMNS)
 
 
 def start_parse(messages: DataFrame, out: str, checkpoint: str, available_now: bool = False,
@@ -171,7 +168,7 @@ def start_parse(messages: DataFrame, out: str, checkpoint: str, available_now: b
     readings = wp.parse_messages(wp.message_values(messages))
     writer = (readings.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out))
-    return _trigger(writer, available_now, interval).start()
+    return triggered(writer, available_now, interval).start()
 
 
 def parsed_table(spark: SparkSession, out: str) -> DataFrame:
@@ -203,7 +200,7 @@ def start_preview(messages: DataFrame, out: str, checkpoint: str, available_now:
     """Print up to ``rows`` parsed readings per micro-batch and log batch sizes."""
     writer = (messages.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(for_one_query(out, lambda df, bid: preview_batch(df, bid, out, rows))))
-    return _trigger(writer, available_now, interval).start()
+    return triggered(writer, available_now, interval).start()
 
 
 def preview_log(spark: SparkSession, out: str) -> DataFrame:

@@ -130,3 +130,27 @@ def test_csv_folder_is_read_whole_and_checks_each_header(spark, tmp_path):
     (tmp_path / "3.csv").write_text(",".join(swapped) + "\n" + record(3) + "\n", encoding="utf-8")
     with pytest.raises(Exception, match="(?i)header"):
         load_battles_csv(spark, str(tmp_path)).collect()
+
+
+def test_preview_lists_the_first_twenty_by_number(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, battle_records=([row(n, "Roan", None) for n in range(25, 0, -1)], BATTLES))
+    rows = b.battles_preview(spark, folder).collect()
+    assert [r["battle_number"] for r in rows] == list(range(1, 21)) and len(rows[0]) == 25
+
+
+def test_clean_table_and_house_relations(spark, tmp_path):
+    # Made-up battles: kings in several spellings, one battle entered twice.
+    rows = [row(1, "roan ", "Jorrel", attacker_1="X", defender_1="Y"),
+            row(2, " Roan", "Jorrel", attacker_1="X", defender_1="Y"),
+            row(3, "Roan", "JORREL", attacker_1="X", attacker_2=" Y ", attacker_3="X", defender_1="Y", defender_2=""),
+            row(4, "Roan", None), row(5, "bo", "BO")]
+    folder = write_tables(spark, tmp_path, battle_records=(rows, BATTLES))
+    cleaned = b.battles_clean_table(spark, folder, out_fmt="orc", out=str(tmp_path / "clean"))
+    kings = cleaned.select("battle_number", "attacker_king", "defender_king").orderBy("battle_number")
+    assert [tuple(r) for r in kings.collect()] == [
+        (1, "Roan", "Jorrel"), (3, "Roan", "Jorrel"), (4, "Roan", None), (5, "BO", "BO")]
+    assert b.clean(cleaned).exceptAll(cleaned).count() == 0
+    assert [tuple(r) for r in b.battles_house_relations(spark, folder).collect()] == [("X", "Y", 1, 2)]
+    # The same jobs read another store.
+    again = b.battles_house_relations(spark, folder, fmt="orc", options={"path": str(tmp_path / "clean")})
+    assert [tuple(r) for r in again.collect()] == [("X", "Y", 1, 2)]

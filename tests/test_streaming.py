@@ -11,10 +11,11 @@ import pytest
 from compare import data_dir
 from tessera.plans import access_logs as al
 from tessera.plans import weather as w
-from tessera.schemas import ACCESS_LINES, MESSAGE_ORDER
+from tessera.schemas import ACCESS_LINES, HOUR_KEY, MESSAGE_ORDER
 from tessera.sources.feed import read_messages, stream_messages
 from tessera.streaming import logs as sl
 from tessera.streaming import weather as sw
+from tessera.streaming.updates import compact_updates
 
 FILES = 4
 
@@ -182,3 +183,68 @@ def test_another_checkpoint_over_existing_output_is_refused(spark, staged, tmp_p
     with pytest.raises(Exception, match="another checkpoint"):
         start(stream_messages(spark, landing), out, str(tmp_path / "second")).awaitTermination()
     assert before == {path: os.path.getmtime(path) for path in glob.glob(out + "/**", recursive=True)}
+
+
+def test_compaction_changes_no_result(spark, staged, tmp_path):
+    landing, out, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def ingest(files):
+        land(files, landing)
+        sw.start_ingest(stream_messages(spark, landing, files_per_batch=1), out, cp, available_now=True,
+                        preview_rows=0).awaitTermination()
+
+    def tables():
+        return [sorted(map(repr, read(spark, out).collect()))
+                for read in (sw.raw_readings, sw.daily_totals, sw.rejects)]
+
+    ingest(staged[:1])
+    assert sw.compact(spark, out) is None      # the only batch may still be running
+    ingest(staged[1:3])
+    before = tables()
+    assert sw.compact(spark, out) == 1
+    assert tables() == before
+    for table in ("readings", "daily", "rejects"):
+        shutil.rmtree(f"{out}/{table}/batch_id=0")      # folded, so no longer read
+    assert tables() == before
+    assert sw.compact(spark, out) == 1
+    # A base that was cut short is not listed, so it is not read.
+    shutil.copytree(glob.glob(out + "/base-*")[0] + "/daily", out + "/base-unfinished/daily")
+    ingest(staged[3:])
+    assert sw.compact(spark, out) == 2
+    folder = data_dir("odd")
+    assert same(sw.raw_readings(spark, out), w.weather_latest_reading(spark, folder))
+    assert same(sw.daily_totals(spark, out), w.weather_daily_precip(spark, folder))
+    assert same(sw.rejects(spark, out), w.reject_messages(w.weather_message_values(spark, folder)))
+
+
+def test_compaction_of_stream_state_changes_no_result(spark, staged, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(staged, landing)
+    sw.start_latest_reading(stream_messages(spark, landing, files_per_batch=1), out, out + "/_cp",
+                            available_now=True).awaitTermination()
+    assert compact_updates(spark, out, HOUR_KEY) is not None
+    assert same(sw.latest_reading_state(spark, out), w.weather_latest_reading(spark, data_dir("odd")))
+
+
+def test_stop_between_two_table_writes(spark, staged, tmp_path, monkeypatch):
+    landing, out, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+    land(staged, landing)
+    write = sw.write_batch
+
+    def failing(df, base, batch_id):
+        if batch_id == 1 and base.endswith("/daily"):
+            raise OSError("stopped here")
+        write(df, base, batch_id)
+
+    def start():
+        return sw.start_ingest(stream_messages(spark, landing, files_per_batch=1), out, cp, interval="0 seconds",
+                               preview_rows=0)
+
+    monkeypatch.setattr(sw, "write_batch", failing)
+    with pytest.raises(Exception, match="stopped here"):
+        sw.run_until_caught_up(start())
+    monkeypatch.setattr(sw, "write_batch", write)
+    sw.run_until_caught_up(start())
+    folder = data_dir("odd")
+    assert same(sw.raw_readings(spark, out), w.weather_latest_reading(spark, folder))
+    assert same(sw.daily_totals(spark, out), w.weather_daily_precip(spark, folder))
