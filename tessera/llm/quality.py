@@ -26,7 +26,7 @@ MARKS = b".,;:!?"
 
 TREES = 100
 TREE_ROWS = 1024
-#: Documents that the forest's space is measured on, and good ones that its trees and the threshold see, at most.
+#: Good labelled documents that the trees and the threshold see, at most.
 SAMPLE_ROWS = 20_000
 #: Share of good labelled documents that may be lost.
 LOST_SHARE = 0.001
@@ -60,14 +60,16 @@ def statistics(text: bytes) -> tuple[int, ...]:
 
 
 def features(stats: np.ndarray) -> np.ndarray:
-    """Shares that don't grow with the length of a text, from columns as in ``STATISTICS``.
+    """Values from 0 to 1 that don't grow with the length of a text, from columns as in ``STATISTICS``.
 
-    Their square roots, since most are small and a few are large.
+    Square roots of shares, since most are small and a few are large, drawn together so that
+    none passes 1 however odd the text.
     """
     words, chars, symbols, dup_lines, repeats, lines, upper, marks = stats.astype(float).T
     per_word, per_char = np.maximum(words, 1), np.maximum(chars, 1)
-    return np.sqrt(np.column_stack([chars / per_word, symbols / per_word, dup_lines / np.maximum(lines, 1),
-                                    repeats / per_word, upper / per_char, marks / per_word]))
+    roots = np.sqrt(np.column_stack([chars / per_word, symbols / per_word, dup_lines / np.maximum(lines, 1),
+                                     repeats / per_word, upper / per_char, marks / per_word]))
+    return roots / (1 + roots)
 
 
 @dataclass
@@ -86,10 +88,11 @@ class IsolationForest:
         return 2 * (np.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows if rows > 2 else float(rows == 2)
 
     @classmethod
-    def fit(cls, rows: np.ndarray, around: np.ndarray, seed: int = 1) -> IsolationForest:
-        """Trees on ``rows``, with splits drawn from all of the space that ``around`` takes up.
+    def fit(cls, rows: np.ndarray, seed: int = 1) -> IsolationForest:
+        """Trees on ``rows``, with splits drawn from all values that ``features`` can have.
 
-        So a value that no row has is split off too, even where all rows agree.
+        So a value that no row has is split off too, even where all rows agree, and what
+        other documents there are makes no difference.
         """
         rng = np.random.default_rng(seed)
         size = min(TREE_ROWS, len(rows))
@@ -98,7 +101,8 @@ class IsolationForest:
         forest = cls(np.zeros((TREES, nodes), np.int64), np.zeros((TREES, nodes)), np.full((TREES, nodes), -1.0),
                      levels, max(cls.usual_depth(size), 1e-9))
         for tree in range(TREES):
-            todo = [(1, 0, rows[rng.choice(len(rows), size, replace=False)], around.min(axis=0), around.max(axis=0))]
+            todo = [(1, 0, rows[rng.choice(len(rows), size, replace=False)], np.zeros(rows.shape[1]),
+                     np.ones(rows.shape[1]))]
             while todo:
                 node, level, own, low, high = todo.pop()
                 wide = np.flatnonzero(high > low)
@@ -147,7 +151,7 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     The trees are grown on documents that pass the hard limits and are labelled good, so
     that what is unlike these is isolated early.  The threshold loses ``LOST_SHARE`` of other
     such documents.  Without good labels the forest rejects nothing.  Of several labels for an
-    id the lowest counts; null labels are left out.  Samples are picked by a hash.
+    id the lowest counts; null labels are left out.  The sample of them is picked by a hash.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "quality")
@@ -156,13 +160,11 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     passed = stats.where(~base_failed(F.col("n_words"), F.col("n_repeat_words")))
     good = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where(
         "quality > 0")
-    every, known = (
-        features(rows.orderBy(F.xxhash64("doc_id", *STATISTICS), *STATISTICS).limit(SAMPLE_ROWS)
-                 .select(*STATISTICS).toPandas().to_numpy(np.int64))
-        for rows in (passed, passed.join(good, "doc_id")))
+    known = features(passed.join(good, "doc_id").orderBy(F.xxhash64("doc_id", *STATISTICS), *STATISTICS)
+                     .limit(SAMPLE_ROWS).select(*STATISTICS).toPandas().to_numpy(np.int64))
     if len(known) < 2:
         return _judge(stats, None, 1.0)
-    forest = IsolationForest.fit(known[::2], np.concatenate((every, known)))
+    forest = IsolationForest.fit(known[::2])
     return _judge(stats, forest, float(np.quantile(forest.score(known[1::2]), 1 - LOST_SHARE)))
 
 

@@ -53,6 +53,23 @@ def test_counts_equal_brute_force_and_symbols_are_rejected(spark):
     assert sum(not kept for label, kept in verdicts if label) <= 5
 
 
+def test_a_verdict_does_not_depend_on_other_documents(spark, monkeypatch):
+    rng = random.Random(6)
+    rows, labels = made_up(rng)
+    good = [row for row, (_, label) in zip(rows, labels) if label]
+    spoilt = (1000, " ".join(word + "#" for word in good[0][1].split()), "x")
+    extreme = (1001, " ".join("#" * 20_000 + str(i) for i in range(60)), "x")
+    truth = spark.createDataFrame([(d, 1) for d, _, _ in good], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "SAMPLE_ROWS", 200)
+    scores = []
+    for others in ([], [extreme]):
+        documents = spark.createDataFrame([*good, spoilt, *others], "doc_id long, text string, kept string")
+        found = {r.doc_id: r for r in quality.quality_report(documents, truth).collect()}
+        assert not found[1000].kept and not any(found[d].kept for d, _, _ in others)
+        scores.append(found[1000].score)
+    assert scores[0] == scores[1]
+
+
 def test_without_labels_only_the_hard_limits_reject(spark):
     rows, labels = made_up(random.Random(5))
     documents = spark.createDataFrame(rows[:20], "doc_id long, text string, kept string")
