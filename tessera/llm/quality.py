@@ -26,10 +26,12 @@ MARKS = b".,;:!?"
 
 TREES = 100
 TREE_ROWS = 1024
-#: Good labelled documents that the trees and the threshold see, at most.
-SAMPLE_ROWS = 20_000
+#: Good labelled documents that the trees are grown on, at most.
+SAMPLE_ROWS = 10_000
 #: Share of good labelled documents that may be lost.
 LOST_SHARE = 0.001
+#: The threshold's rank among all scores is off by one part in so many at most.
+RANKS = 100_000
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -149,23 +151,27 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Statistics, ``base_failed``, anomaly ``score`` and ``kept`` of each document.
 
     The trees are grown on documents that pass the hard limits and are labelled good, so
-    that what is unlike these is isolated early.  The threshold loses ``LOST_SHARE`` of other
+    that what is unlike these is isolated early.  The threshold loses ``LOST_SHARE`` of all other
     such documents.  Without good labels the forest rejects nothing.  Of several labels for an
-    id the lowest counts; null labels are left out.  The sample of them is picked by a hash.
+    id the lowest counts; null labels are left out.  Those that the trees see are picked by a hash.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "quality")
-    text_statistics(documents).write.parquet(folder)
-    stats = spark.read.parquet(folder)
+    text_statistics(documents).write.parquet(f"{folder}/statistics")
+    stats = spark.read.parquet(f"{folder}/statistics")
     passed = stats.where(~base_failed(F.col("n_words"), F.col("n_repeat_words")))
     good = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where(
         "quality > 0")
-    known = features(passed.join(good, "doc_id").orderBy(F.xxhash64("doc_id", *STATISTICS), *STATISTICS)
-                     .limit(SAMPLE_ROWS).select(*STATISTICS).toPandas().to_numpy(np.int64))
-    if len(known) < 2:
+    passed.join(good, "doc_id").select(*STATISTICS, "doc_id", F.xxhash64("doc_id", *STATISTICS).alias("draw")).write \
+        .parquet(f"{folder}/good")
+    known = spark.read.parquet(f"{folder}/good")
+    seen = known.orderBy("draw").limit(min(SAMPLE_ROWS, (known.count() + 1) // 2)).toPandas()
+    if not len(seen):
         return _judge(stats, None, 1.0)
-    forest = IsolationForest.fit(known[::2])
-    return _judge(stats, forest, float(np.quantile(forest.score(known[1::2]), 1 - LOST_SHARE)))
+    forest = IsolationForest.fit(features(seen[list(STATISTICS)].to_numpy(np.int64)))
+    unseen = known.where(F.col("draw") > int(seen["draw"].max())).drop("draw")
+    threshold = _judge(unseen, forest, 1.0).agg(F.percentile_approx("score", 1 - LOST_SHARE, RANKS)).first()[0]
+    return _judge(stats, None if threshold is None else forest, 1.0 if threshold is None else threshold)
 
 
 def _judge(stats: DataFrame, forest: IsolationForest | None, threshold: float) -> DataFrame:

@@ -70,6 +70,14 @@ def test_a_verdict_does_not_depend_on_other_documents(spark, monkeypatch):
     assert scores[0] == scores[1]
 
 
+def test_all_good_labels_decide_the_threshold(spark, monkeypatch):
+    rows, labels = made_up(random.Random(7))
+    monkeypatch.setattr(quality, "SAMPLE_ROWS", 40)
+    documents = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    found = quality.quality_report(documents, spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    assert sum(not r.kept for r in found if labels[r.doc_id][1]) <= 1
+
+
 def test_without_labels_only_the_hard_limits_reject(spark):
     rows, labels = made_up(random.Random(5))
     documents = spark.createDataFrame(rows[:20], "doc_id long, text string, kept string")
