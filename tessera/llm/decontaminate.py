@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tessera.llm.slices import as_bytes, filter_slices, map_slices
+from tessera.session import run_dir
 
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
-#: Benchmark text that tasks hold at once; a larger benchmark is looked for in several such blocks.
+#: Benchmark text that the driver and tasks hold at once; a larger benchmark is looked for in several such blocks.
 BLOCK_BYTES = 8 << 20
 NEVER = np.iinfo(np.int64).max
 
@@ -122,14 +123,24 @@ class BenchmarkWindows:
         return out
 
 
-def benchmark_blocks(benchmark: DataFrame, window: int, id_column: str, text_column: str) -> list[BenchmarkWindows]:
-    """The items in blocks of about ``BLOCK_BYTES`` of text each, at least one."""
+def search_blocks(rows: DataFrame, benchmark: DataFrame, window: int, id_column: str, text_column: str,
+                  search: Callable[[DataFrame, BenchmarkWindows], DataFrame]) -> DataFrame:
+    """Apply ``search`` to ``rows`` with one block of about ``BLOCK_BYTES`` of items after another, at least one.
+
+    What a block leaves is written before the next is collected, so that only one is held.
+    """
     items = benchmark.select(F.col(id_column).cast("string").alias("item"), F.col(text_column).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, ceil(total / BLOCK_BYTES))
     block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    return [BenchmarkWindows([tuple(row) for row in items.where(block == k).distinct().collect()], window)
-            for k in range(blocks)]
+    for k in range(blocks):
+        rows = search(rows, BenchmarkWindows(
+            [tuple(row) for row in items.where(block == k).distinct().collect()], window))
+        if k < blocks - 1:
+            folder = run_dir(rows.sparkSession, "benchmark-block")
+            rows.write.parquet(folder)
+            rows = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows
 
 
 def _merge(index: BenchmarkWindows) -> Callable[[pa.RecordBatch], list]:
@@ -163,11 +174,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
         F.array().cast("array<long>").alias("hit"), F.array().cast("array<string>").alias("items"),
         F.lit(0).cast("long").alias("longest"), F.lit(0).cast("long").alias("at"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    for index in benchmark_blocks(benchmark, window, item_column, item_text):
-        rows = map_slices(rows, "text", _merge(index),
-                          f"doc_id {id_type}, text string, n_words long, hit array<long>, items array<string>, "
-                          "longest long, at long")
-    return rows.drop("text")
+    schema = (f"doc_id {id_type}, text string, n_words long, hit array<long>, items array<string>, longest long, "
+              "at long")
+    return search_blocks(rows, benchmark, window, item_column, item_text,
+                         lambda found, index: map_slices(found, "text", _merge(index), schema)).drop("text")
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text",
@@ -177,9 +187,8 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
     def clean(index: BenchmarkWindows) -> Callable[[pa.Array], list[bool]]:
         return lambda texts: [not length for _, _, _, length, _ in index.search(as_bytes(texts))]
 
-    for index in benchmark_blocks(benchmark, window, item_column, item_text):
-        documents = filter_slices(documents, text_column, clean(index))
-    return documents
+    return search_blocks(documents, benchmark, window, item_column, item_text,
+                         lambda left, index: filter_slices(left, text_column, clean(index)))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

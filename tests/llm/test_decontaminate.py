@@ -1,6 +1,8 @@
+import gc
 import hashlib
 import random
 import re
+import weakref
 
 from tessera.llm import decontaminate
 
@@ -55,6 +57,24 @@ def test_matches_equal_brute_force_in_one_block_and_in_several(spark, monkeypatc
         assert sorted(str(r[0]) for r in kept.collect()) == sorted(r[0] for r in expected if not r[5])
 
 
+def test_one_block_is_held_at_a_time(spark, monkeypatch):
+    held, most = weakref.WeakSet(), []
+    build = decontaminate.BenchmarkWindows.__init__
+
+    def counted(self, *args):
+        gc.collect()
+        held.add(self)
+        most.append(len(held))
+        build(self, *args)
+
+    monkeypatch.setattr(decontaminate.BenchmarkWindows, "__init__", counted)
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 10)
+    documents = spark.createDataFrame([(1, "one two three"), (2, "six")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "one two three"), (2, "four five")], "item_id long, text string")
+    assert [r.doc_id for r in decontaminate.remove_contaminated(documents, benchmark).collect()] == [2]
+    assert len(most) == 3 and max(most) == 1
+
+
 def test_place_of_the_longest_match(spark):
     documents = spark.createDataFrame([(1, "x y one two three one two three four five")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
