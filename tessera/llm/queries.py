@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import chunks, decontaminate, lengths, main_text, quality, secrets, simhash, token_files, toxicity, warc
+from tessera.llm import (chunks, conversation_tree, decontaminate, lengths, main_text, nearest, quality, secrets, simhash,
+                         token_files, toxicity, vector_codes, warc)
 from tessera.llm.encoding import tokenizer_path
 
 
@@ -62,3 +63,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules."""
     return quality.quality_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as four bytes, and how far that is from the vector."""
+    return vector_codes.compression_report(read(spark, folder, "embeddings"))
+
+
+def conversation_beginnings(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree of beginnings that conversations share."""
+    return conversation_tree.beginning_tree(read(spark, folder, "conversations"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.nearest_vectors(read(spark, folder, "embeddings"), "vec_id % 20 = 0", 20)
