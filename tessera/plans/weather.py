@@ -230,6 +230,25 @@ def weather_monthly_precip_by_country(spark: SparkSession, tables: str) -> DataF
         total_of_parts(), F.count(F.lit(1)).alias("station_days"))
 
 
+CUBE = ("country_code", "wsid", "year", "month")
+
+
+def weather_precip_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Precipitation and station-days by country, station, year and month, with all subtotals.
+
+    ``grouped_by`` names the columns that a row is a total of, so a subtotal can be told from the row of
+    stations without a country.  Days are added up by month before the subtotals are formed, so what is
+    repeated for each of the 16 groupings is one row per station and month.
+    """
+    daily = daily_precip_parts(weather_latest_reading(spark, tables))
+    st = stations(spark, tables).select(F.col("id").alias("_id"), "country_code")
+    monthly = daily.join(st, daily["wsid"] == st["_id"], "left").groupBy(*CUBE).agg(
+        F.sum("precipitation").alias("precipitation"), F.sum("left_out").alias("left_out"), F.count("*").alias("days"))
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in CUBE])
+    return monthly.cube(*CUBE).agg(named.alias("grouped_by"), total_of_parts(), F.sum("days").alias("station_days")) \
+        .where(F.col("station_days").isNotNull()).select("grouped_by", *CUBE, "precipitation", "station_days")
+
+
 def weather_unknown_stations(spark: SparkSession, tables: str) -> DataFrame:
     """Station ids of valid messages that the station list does not know.
 

@@ -206,3 +206,10 @@ FROM (SELECT wsid, year, month, day, CAST(sum(CASE WHEN isfinite(one_hour_precip
 FULL JOIN (SELECT wsid, year, month, day, precipitation AS daily_total FROM ({WEATHER_INCREMENT_MERGE}) i) d
   USING (wsid, year, month, day)
 WHERE raw_total IS DISTINCT FROM daily_total"""
+
+WEATHER_PRECIP_CUBE = f"""SELECT concat_ws(',', CASE WHEN grouping(country_code) = 0 THEN 'country_code' END,
+    CASE WHEN grouping(wsid) = 0 THEN 'wsid' END, CASE WHEN grouping(year) = 0 THEN 'year' END,
+    CASE WHEN grouping(month) = 0 THEN 'month' END) AS grouped_by,
+  country_code, wsid, year, month, fsum(precipitation) AS precipitation, count(*) AS station_days
+FROM (SELECT s.country_code, d.* FROM ({WEATHER_DAILY_PRECIP_AFTER_UPSERT}) d LEFT JOIN weather_stations s ON s.id = d.wsid) j
+GROUP BY CUBE (country_code, wsid, year, month)"""

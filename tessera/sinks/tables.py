@@ -60,13 +60,33 @@ def newest_base(spark: SparkSession, out: str) -> Row | None:
     return bases.orderBy(F.desc("last_batch")).first() if bases else None
 
 
+def batch_numbers(spark: SparkSession, table: str) -> list[int]:
+    """The numbers of the batch folders of ``table``, by their names alone."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table)
+    entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [entry.getPath().getName() for entry in entries]
+    return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in the same run and no longer needs."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_batches(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """Every row of a table written batch by batch: the newest base and the batches after it."""
-    batches, base = spark.read.parquet(f"{out}/{table}"), newest_base(spark, out)
+    """Every row of a table written batch by batch: the newest base and the batches after it.
+
+    Folders of batches that the base holds are not opened.
+    """
+    path, base = f"{out}/{table}", newest_base(spark, out)
     if base is None:
-        return batches
-    later = batches.where(F.col("batch_id") > base.last_batch)
-    return spark.read.parquet(f"{out}/{base.folder}/{table}").unionByName(later, allowMissingColumns=True)
+        return spark.read.parquet(path)
+    folded = spark.read.parquet(f"{out}/{base.folder}/{table}")
+    later = [f"{path}/batch_id={n}" for n in batch_numbers(spark, path) if n > base.last_batch]
+    if not later:
+        return folded if "batch_id" in folded.columns else folded.withColumn("batch_id", F.lit(None).cast("int"))
+    return folded.unionByName(spark.read.option("basePath", path).parquet(*later), allowMissingColumns=True)
 
 
 def fold_batches(spark: SparkSession, out: str, folds: Mapping[str, Callable[[DataFrame], DataFrame]]) -> int | None:
@@ -79,7 +99,7 @@ def fold_batches(spark: SparkSession, out: str, folds: Mapping[str, Callable[[Da
     folded batches are no longer read, and may be removed when no reader is left on them.
     """
     base = newest_base(spark, out)
-    newest = spark.read.parquet(f"{out}/{next(iter(folds))}").agg(F.max("batch_id")).first()[0]
+    newest = max(batch_numbers(spark, f"{out}/{next(iter(folds))}"), default=0)
     folded = base.last_batch if base else None
     if not newest or newest - 1 == folded:
         return folded

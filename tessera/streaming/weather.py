@@ -12,7 +12,8 @@ of adding twice.  The tables are resolved on read:
   (:func:`daily_totals`);
 * rejects: every quarantined message with its reason (:func:`rejects`).
 
-:func:`compact` folds finished batches together, so that reads do not slow down as they pile up.
+The job folds finished batches together from time to time (:func:`compact`), so that reads do
+not slow down as they pile up.
 
 The job keeps no Spark state, so it runs for any length of time; late messages are
 always accepted because keys come from the readings' own date fields.
@@ -39,6 +40,8 @@ from tessera.sources.feed import DEFAULT_TOPICS, stream_messages
 from tessera.streaming.updates import BATCH_INTERVAL, current_rows, start_updates, triggered
 
 PREVIEW_ROWS = 10
+# Batches between two compactions: half an hour at the usual interval.
+COMPACT_EVERY = 900
 
 
 # ---------------------------------------------------------------- fan-out ingest
@@ -65,20 +68,27 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str,
 
 def start_ingest(messages: DataFrame, out: str, checkpoint: str,
                  available_now: bool = False, interval: str = BATCH_INTERVAL,
-                 preview_rows: int = PREVIEW_ROWS, name: str | None = None) -> StreamingQuery:
+                 preview_rows: int = PREVIEW_ROWS, name: str | None = None,
+                 compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Start the fan-out ingest of a message stream (see the module docstring).
 
     Runs a micro-batch every ``interval`` until stopped, or, with ``available_now``,
     processes what has arrived and stops.  The checkpoint records the feed position
     of every committed batch; restarting with the same checkpoint resumes there.
     Each batch's message count and count of NULL values (tombstones) are reported as
-    the observed metrics ``feed`` of the query's progress.
+    the observed metrics ``feed`` of the query's progress.  After every ``compact_every``
+    batches the job runs :func:`compact`, so that a read never opens many more folders.
     """
+    def work(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(batch, batch_id, out, preview_rows)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, out)
+
     observed = messages.observe(
         "feed", F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("msg_value").isNull()).alias("null_values"))
     writer = (observed.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(for_one_query(out, lambda df, bid: ingest_batch(df, bid, out, preview_rows))))
+              .foreachBatch(for_one_query(out, work)))
     if name:
         writer = writer.queryName(name)
     return triggered(writer, available_now, interval).start()
@@ -102,7 +112,7 @@ def rejects(spark: SparkSession, out: str) -> DataFrame:
 def compact(spark: SparkSession, out: str) -> int | None:
     """Fold the finished batches of an ingest into one base that later reads start from.
 
-    Run it from time to time, also while the ingest runs: results stay the same, and a read
+    The ingest does so itself; it can also be run at any other time: results stay the same, and a read
     costs the size of the tables plus the batches since.  Returns the last folded batch; see
     :func:`tessera.sinks.tables.fold_batches`.
     """

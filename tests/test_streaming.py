@@ -12,6 +12,7 @@ from compare import data_dir
 from tessera.plans import access_logs as al
 from tessera.plans import weather as w
 from tessera.schemas import ACCESS_LINES, HOUR_KEY, MESSAGE_ORDER
+from tessera.sinks.tables import read_batches
 from tessera.sources.feed import read_messages, stream_messages
 from tessera.streaming import logs as sl
 from tessera.streaming import weather as sw
@@ -217,6 +218,19 @@ def test_compaction_changes_no_result(spark, staged, tmp_path):
     assert same(sw.rejects(spark, out), w.reject_messages(w.weather_message_values(spark, folder)))
 
 
+def test_the_job_compacts_its_own_output(spark, tmp_path):
+    """However many batches there were, a read opens the base and a few later ones."""
+    landing, out, batches = str(tmp_path / "landing"), str(tmp_path / "out"), 13
+    read_messages(spark, data_dir("odd")).repartition(batches).write.parquet(landing)
+    sw.start_ingest(stream_messages(spark, landing, files_per_batch=1), out, out + "/_cp", available_now=True,
+                    preview_rows=0, compact_every=4).awaitTermination()
+    for table in ("readings", "daily", "rejects"):
+        folders = {os.path.dirname(f) for f in read_batches(spark, out, table).inputFiles()}
+        assert 1 < len(folders) <= 5 < len(glob.glob(f"{out}/{table}/batch_id=*")) == batches
+    assert same(sw.raw_readings(spark, out), w.weather_latest_reading(spark, data_dir("odd")))
+    assert same(sw.daily_totals(spark, out), w.weather_daily_precip(spark, data_dir("odd")))
+
+
 def test_compaction_of_stream_state_changes_no_result(spark, staged, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(staged, landing)
