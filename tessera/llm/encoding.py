@@ -12,8 +12,9 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_BPE = "word_bpe_49k.json"
-#: Pieces of text that a worker remembers.
-REMEMBERED = 500_000
+#: Pieces of text that a worker remembers, and as many words, each in two halves: when the newer half is full,
+#: it becomes the older one, and what is still in use moves over again.
+REMEMBERED = 400_000
 #: Characters whose normal form and case don't depend on the version of Unicode.
 PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 
@@ -45,28 +46,39 @@ class WordEncoder(dict):
         self.names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.packed = [i.to_bytes(4, "little") for i in range(len(self.names))]
         self.model = self.tokenizer.model
+        self.older: dict[bytes, bytes] = {}
         self.known: dict[str, bytes] = {}
+        self.known_older: dict[str, bytes] = {}
 
     def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-            self.known.clear()
-        text = piece.decode()
-        if PLAIN.fullmatch(text) and not self.special.search(text):
-            known = self.known
-            found = b"".join([known.get(word) or self._word(word) for word in self.words.findall(text.lower())])
-        else:
-            found = self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        found = self.older.get(piece)
+        if found is None:
+            found = self._piece(piece.decode())
         self[piece] = found
         return found
 
+    def _piece(self, text: str) -> bytes:
+        if PLAIN.fullmatch(text) and not self.special.search(text):
+            known = self.known
+            return b"".join([known.get(word) or self._word(word) for word in self.words.findall(text.lower())])
+        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
     def _pack(self, ids: list[int]) -> bytes:
         packed = self.packed
         return b"".join([packed[i] for i in ids])
 
     def _word(self, word: str) -> bytes:
-        spelled = word if word.isascii() else self.letters.pre_tokenize_str(word)[0][0]
-        found = self.known[word] = self._pack([token.id for token in self.model.tokenize(spelled)])
+        if len(self.known) >= REMEMBERED // 2:
+            self.known_older = dict(self.known)
+            self.known.clear()
+        found = self.known_older.get(word)
+        if found is None:
+            spelled = word if word.isascii() else self.letters.pre_tokenize_str(word)[0][0]
+            found = self._pack([token.id for token in self.model.tokenize(spelled)])
+        self.known[word] = found
         return found
 
     def encode(self, text: bytes) -> bytes:
