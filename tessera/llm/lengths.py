@@ -32,9 +32,8 @@ def length_histogram(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
     counts = document_lengths(documents, tokenizer).groupBy("n_tokens").agg(F.count("*").alias("documents"))
     up_to = Window.orderBy("n_tokens").rowsBetween(Window.unboundedPreceding, 0)
-    beyond = Window.orderBy("n_tokens").rowsBetween(1, Window.unboundedFollowing)
-    longer = F.coalesce(F.sum("documents").over(beyond), F.lit(0))
     within = F.sum("documents").over(up_to)
+    longer = F.sum("documents").over(Window.partitionBy()) - within
     tokens = F.sum(F.col("documents") * F.col("n_tokens")).over(up_to)
     return counts.select(
         F.col("n_tokens").alias("context_limit"), "documents", longer.alias("documents_longer"),
