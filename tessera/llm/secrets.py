@@ -42,9 +42,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+#: A private key from its first line to its last.  Where that is missing, the key ends with its last long run of
+#: base64 characters, and a shorter one that has the next line for itself.  Line breaks may be written as \\n.
+PRIVATE_KEY = (r"-----BEGIN(?: [A-Z]+)* PRIVATE KEY-----(?:\s*+(?:Proc-Type|DEK-Info): [^\n]*+)*+"
+               r"(?:(?:[A-Za-z0-9+/=\s]|\\[nr])*-----END(?: [A-Z]+)* PRIVATE KEY-----"
+               r"|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)*+(?:\r?\n[A-Za-z0-9+/=]++(?=\s*(?:\n|\Z)))?)")
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN(?: [A-Z]+)* PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", least=40),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", least=20),
 )
