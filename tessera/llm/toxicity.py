@@ -29,14 +29,24 @@ TRAIN_ROWS = 8000
 STANDARD_ERRORS = 4.0
 #: ... and if it stands in so many training documents.
 TERM_ROWS = 3
+#: Of the words in at least ``WORD_ROWS`` training documents, so many of the most frequent are tried in pairs.  Both
+#: words of a pair are kept if ``TERM_PAIR_ROWS`` documents have it, and if the number of toxic ones among these
+#: differs by ``PAIR_ERRORS`` standard errors from what either word alone leads to expect.
+WORD_ROWS, PAIR_WORDS, TERM_PAIR_ROWS, PAIR_ERRORS = 20, 4096, 10, 5.0
+#: Words whose pairs a task counts.
+PAIR_BLOCK = 256
 FACTORS = 4
 STEPS = 300
 #: Words whose terms a worker remembers.
 REMEMBERED = 400_000
 
 
+def whole(word: str) -> int:
+    return crc32(f"{word}$".encode())
+
+
 def terms_of(word: str) -> list[int]:
-    return [crc32(part.encode()) for part in {word + "$", *(word[:n] for n in range(3, min(8, len(word) + 1)))}]
+    return [whole(word), *(crc32(part.encode()) for part in {*(word[:n] for n in range(3, min(8, len(word) + 1)))})]
 
 
 class FactorizationMachine:
@@ -117,18 +127,19 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_RO
         F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def terms(part: pa.RecordBatch) -> list:
-        hashed = [np.array([t for word in set(WORDS.findall(text.lower())) for t in terms_of(word)], np.int64)
-                  for text in as_strings(part["text"])]
-        return [part["doc_id"], part["toxic"], pa.array(hashed, pa.list_(pa.int64()))]
+        words = [set(WORDS.findall(text.lower())) for text in as_strings(part["text"])]
+        hashed = [[[t for word in own for t in terms_of(word)] for own in words], [list(map(whole, own)) for own in words]]
+        return [part["doc_id"], part["toxic"], *(pa.array(h, pa.list_(pa.int64())) for h in hashed)]
 
     # at most ``rows`` short rows are broadcast
     chosen = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
         "doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"), "text")
     folder = run_dir(documents.sparkSession, "toxicity")
-    map_slices(chosen, "text", terms, "doc_id long, toxic int, terms array<long>").groupBy("doc_id", "toxic").agg(
-        F.min("terms").alias("terms")).write.parquet(folder)
+    map_slices(chosen, "text", terms, "doc_id long, toxic int, terms array<long>, words array<long>").groupBy(
+        "doc_id", "toxic").agg(F.min_by(F.struct("terms", "words"), "terms").alias("own")).select(
+        "doc_id", "toxic", "own.*").write.parquet(folder)
     examples = documents.sparkSession.read.parquet(folder)
-    told = telling_terms(examples)
+    told = np.union1d(telling_terms(examples), telling_pairs(examples))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,6 +167,45 @@ def telling_terms(examples: DataFrame) -> np.ndarray:
     return np.sort(told.select("term").toPandas()["term"].to_numpy(np.int64))
 
 
+def telling_pairs(examples: DataFrame) -> np.ndarray:
+    """The words, sorted, of pairs that say more about ``examples`` than either word alone.
+
+    Such words may be harmless by themselves, so that :func:`telling_terms` passes them over.  The examples
+    are few enough for each task to hold which of them has which word, and to count the pairs of some words.
+    """
+    spark = examples.sparkSession
+    frequent = examples.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
+        F.count("*").alias("rows")).where(F.col("rows") >= WORD_ROWS).orderBy(F.desc("rows"), "word").limit(PAIR_WORDS)
+    words = np.sort(np.array([row.word for row in frequent.collect()], np.int64))
+    if len(words) < 2:
+        return np.empty(0, np.int64)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.packbits(np.isin(words, own)).tobytes() for own in batch["words"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(rows, pa.binary())], ["toxic", "bits"])
+
+    found = examples.select("toxic", "words").mapInArrow(packed, "toxic int, bits binary").toPandas()
+    bits, toxic = b"".join(found["bits"]), found["toxic"].to_numpy(np.float32)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        has = np.unpackbits(np.frombuffer(bits, np.uint8).reshape(len(toxic), -1), axis=1, count=len(words)).astype(np.float32)
+        share = (toxic @ has) / has.sum(axis=0)
+        for batch in batches:
+            for start in batch["id"].to_pylist():
+                own = has[:, start:start + PAIR_BLOCK]
+                both, bad = own.T @ has, (own * toxic[:, None]).T @ has
+                clear = both >= TERM_PAIR_ROWS
+                for expected in (share[start:start + PAIR_BLOCK, None], share[None]):
+                    error = np.sqrt(both * expected * (1 - expected) + 1)
+                    clear &= np.abs(bad - both * expected) >= PAIR_ERRORS * error
+                kept = np.union1d(start + np.flatnonzero(clear.any(axis=1)), np.flatnonzero(clear.any(axis=0)))
+                yield pa.RecordBatch.from_arrays([pa.array(words[kept.astype(np.int64)], pa.int64())], ["word"])
+
+    blocks = spark.range(0, len(words), PAIR_BLOCK, numPartitions=-(-len(words) // PAIR_BLOCK))
+    return np.unique(blocks.mapInArrow(pairs, "word long").distinct().toPandas()["word"].to_numpy(np.int64))
+
+
 def score_toxicity(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher: likelier toxic) and ``predicted`` of each document."""
 

@@ -53,3 +53,21 @@ def test_a_pair_of_terms_can_count_more_than_both():
     documents = [np.array([7] * int(x) + [9] * int(y)) for x, y in zip(a, b)]
     machine = toxicity.FactorizationMachine.train(documents, (a & b).astype(float), np.array([7, 9]))
     assert machine.factors[0] @ machine.factors[1] > 0
+
+
+@pytest.mark.parametrize("rule", ["both", "one alone"])
+def test_pairs_of_harmless_words_are_learned(spark, rule):
+    """Made-up texts: only two words together, or only one without the other, make a text toxic."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(3000):
+        first, second = rng.random() < 0.5, rng.random() < 0.5
+        words = ["".join(rng.choice("aeioustrn") for _ in range(rng.randint(2, 6))) for _ in range(25)]
+        words += ["velmo"] * first + ["karpi"] * second
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(first and second if rule == "both" else first != second)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.train_toxicity(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    truth = {i: toxic for i, _, toxic in rows if zlib.crc32(str(i).encode()) % 5 == 0}
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(frame, machine).collect() if r.doc_id in truth}
+    assert np.mean([found[i] == toxic for i, toxic in truth.items()]) >= 0.95
