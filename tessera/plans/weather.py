@@ -348,6 +348,29 @@ def weather_heaviest_rain(spark: SparkSession, tables: str) -> DataFrame:
     return heaviest_rain(weather_latest_reading(spark, tables))
 
 
+def dry_spells(readings: DataFrame, below: float = 1.0) -> DataFrame:
+    """Per station with a dry day, the ``days``, ``first_day`` and ``last_day`` of its longest (earliest) dry spell.
+
+    ``readings`` holds one row per station-hour; impossible dates and hours, years outside 1 to 9999 and
+    negative amounts are ignored.  A day is dry if it has readings and less than ``below`` in all; a day
+    without any ends a spell.  Only dry days are put in order, one row each.
+    """
+    at = hour_number(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
+    real = readings.where(F.col("year").between(1, 9999) & (F.col("one_hour_precip") >= 0) & at.isNotNull())
+    dry = real.groupBy("wsid", F.date_from_unix_date(F.floor(at / 24).cast("int")).alias("date")).agg(
+        exact_sum("one_hour_precip").alias("total")).where(F.col("total") < below)
+    number = F.row_number().over(Window.partitionBy("wsid").orderBy("date"))
+    spells = dry.withColumn("spell", F.date_sub("date", number)).groupBy("wsid", "spell").agg(
+        F.count("*").cast("int").alias("days"), F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    longest = F.min(F.struct((-F.col("days")).alias("rank"), "first_day", "last_day", "days"))
+    return spells.groupBy("wsid").agg(longest.alias("best")).select("wsid", "best.days", "best.first_day", "best.last_day")
+
+
+def weather_dry_spells(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station, the longest run of days with less than 1 mm of rain."""
+    return dry_spells(weather_latest_reading(spark, tables))
+
+
 def weather_duplicate_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Message texts sent more than once, with copies and first / last arrival."""
     values = weather_message_values(spark, tables)

@@ -199,6 +199,16 @@ FROM (SELECT wsid, total, hour_start, row_number() OVER (PARTITION BY wsid ORDER
     WHERE hour_start IS NOT NULL) w) p
 WHERE place = 1"""
 
+WEATHER_DRY_SPELLS = f"""SELECT wsid, CAST(days AS INTEGER) AS days, first_day, last_day
+FROM (SELECT wsid, count(*) AS days, min(date) AS first_day, max(date) AS last_day,
+    row_number() OVER (PARTITION BY wsid ORDER BY count(*) DESC, min(date)) AS place
+  FROM (SELECT wsid, date, date - CAST(row_number() OVER (PARTITION BY wsid ORDER BY date) AS INTEGER) AS spell
+    FROM (SELECT wsid, TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date, one_hour_precip
+          FROM {_LATEST} l WHERE year BETWEEN 1 AND 9999 AND hour BETWEEN 0 AND 23 AND one_hour_precip >= 0) r
+    WHERE date IS NOT NULL GROUP BY wsid, date HAVING sum(CAST(one_hour_precip AS DECIMAL(38, 12))) < 1) d
+  GROUP BY wsid, spell) s
+WHERE place = 1"""
+
 WEATHER_PRECIP_RECONCILE = f"""SELECT wsid, year, month, day, raw_total, daily_total
 FROM (SELECT wsid, year, month, day, CAST(sum(CASE WHEN isfinite(one_hour_precip) AND abs(one_hour_precip) < 1e14
           THEN CAST(trunc(one_hour_precip) AS BIGINT) ELSE 0 END) AS BIGINT) AS raw_total
