@@ -12,6 +12,7 @@ found.  An item without an id is looked for, but can't be listed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from math import ceil
 
@@ -32,6 +33,16 @@ def words_of(text: bytes) -> list[bytes]:
     return WORDS.findall(text.lower())  # bytes.lower() changes A-Z only
 
 
+def suffix_order(words: np.ndarray, reach: int) -> np.ndarray:
+    """Places of all ``words``, sorted by at least the ``reach`` words that follow: ranks of 1, 2, 4... words."""
+    rank, step = np.unique(words, return_inverse=True)[1].astype(np.int64) + 1, 1
+    while step < reach:
+        after = np.zeros_like(rank)
+        after[:-step] = rank[step:]
+        rank, step = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1] + 1, 2 * step
+    return np.argsort(rank, kind="stable")
+
+
 class BenchmarkWindows:
     """The windows of some benchmark items, and the search for them in documents."""
 
@@ -45,19 +56,22 @@ class BenchmarkWindows:
             if ids:
                 texts.setdefault(ids, []).extend([] if item_id is None else [item_id])
         self.ids = list(texts.values())
-        rows, lengths, places, owners, base = [], [], [], [], 0
+        self.reach = max(map(len, texts), default=0)
+        self.words = np.array([w for ids in texts for w in (*ids, 0)], ">u4")
+        self.order = suffix_order(self.words, self.reach)
+        rows, lengths, owners = [], [], []
         for owner, ids in enumerate(texts):
             for start in range(max(1, len(ids) - window + 1)):
                 part = ids[start:start + window]
                 rows.append(part + (0,) * (window - len(part)))
                 lengths.append(len(part))
-                places.append(base + start)
                 owners.append(owner)
-            base += len(ids) + 1
-        self.lengths = np.array(lengths, np.int64)
-        self.places, self.owners = np.array(places, np.int64), np.array(owners, np.int64)
+        # a window that many items share is looked for once
         table = np.array(rows, ">u4").reshape(-1, window)
-        self.lowest = self._keys(table)
+        self.lowest, first, same = np.unique(self._keys(table), return_index=True, return_inverse=True)
+        self.owners = np.array(owners, np.int64)[np.argsort(same, kind="stable")]
+        self.owner_ends = np.cumsum(np.bincount(same, minlength=len(first)))
+        table, self.lengths = table[first], np.array(lengths, np.int64)[first]
         filled = np.arange(window) < self.lengths[:, None]
         self.highest = self._keys(np.where(filled, table, 0xFFFFFFFF).astype(">u4"))
         self.shortest = np.full(len(self.vocabulary) + 1, NEVER)
@@ -95,33 +109,58 @@ class BenchmarkWindows:
         count = np.searchsorted(keys, self.highest, side="right") - low
         which = np.repeat(np.arange(len(count)), count)
         at = suffixes[np.repeat(low, count) + np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)]
-        # windows that follow each other in both texts are one longer match
-        order = np.lexsort((at, at - self.places[which]))
-        which, at = which[order], at[order]
-        shift = at - self.places[which]
-        new = np.ones(len(at), bool)
-        new[1:] = (np.diff(at) != 1) | (np.diff(shift) != 0)
-        first = np.flatnonzero(new)
-        longest = np.diff(np.append(first, len(at))) - 1 + self.lengths[which[first]]
         change = np.zeros(len(words) + 1, np.int64)
         np.add.at(change, at, 1)
         np.add.at(change, at + self.lengths[which], -1)
         covered = np.cumsum(change) > 0
         document = np.searchsorted(begins, at, side="right") - 1
-        found: dict[int, set[int]] = {}
-        for pair in np.unique(document * max(1, len(self.ids)) + self.owners[which]).tolist():
-            found.setdefault(pair // len(self.ids), set()).add(pair % len(self.ids))
-        best: dict[int, tuple[int, int]] = {}
-        for doc, length, place in zip(document[first].tolist(), longest.tolist(), at[first].tolist()):
-            best[doc] = max(best.get(doc, (0, 0)), (length, int(begins[doc]) - place))
-        out = []
-        for doc, (begin, size) in enumerate(zip(begins.tolist(), sizes.tolist())):
-            length, place = best.get(doc, (0, 0))
-            items = sorted({item for owner in found.get(doc, ()) for item in self.ids[owner]})
+        order = np.lexsort((at, document))
+        which, at, ends = which[order], at[order], np.searchsorted(document[order], np.arange(len(texts)), side="right")
+        listed: dict[bytes, list[str]] = {b"": []}
+        out, start = [], 0
+        for begin, size, end in zip(begins.tolist(), sizes.tolist(), ends.tolist()):
+            windows = np.unique(which[start:end])
+            items = listed.get(windows.tobytes())
+            if items is None:
+                items = listed[windows.tobytes()] = self.items_with(windows)
+            length, place = self.longest_match(words, which[start:end], at[start:end])
             hit = np.flatnonzero(covered[begin:begin + size]) if length else np.empty(0, np.int64)
-            out.append((size, hit, items, length, -place))
+            out.append((size, hit, items, length, place - begin if length else 0))
+            start = end
         return out
 
+    def items_with(self, windows: np.ndarray) -> list[str]:
+        """Ids of the items that have any of these windows, sorted."""
+        owners = [self.owners[self.owner_ends[w - 1] if w else 0:self.owner_ends[w]] for w in windows.tolist()]
+        return sorted({item for owner in np.unique(np.concatenate(owners)).tolist() for item in self.ids[owner]})
+
+    def longest_match(self, words: np.ndarray, which: np.ndarray, at: np.ndarray) -> tuple[int, int]:
+        """Words and place of the longest text that a document, with windows ``which`` at ``at``, shares with an item."""
+        whole = np.unique(at[self.lengths[which] == self.window])
+        if not len(whole):
+            lengths = self.lengths[which]
+            return (int(lengths.max()), int(at[np.argmax(lengths)])) if len(at) else (0, 0)
+        best, place = 0, 0
+        for run in np.split(whole, np.flatnonzero(np.diff(whole) != 1) + 1):
+            stop = int(run[-1]) + self.window
+            for start in run.tolist():
+                if min(stop - start, self.reach) <= best:
+                    break
+                length = self.shared_words(words[start:min(stop, start + self.reach)].astype(">u4"))
+                if length > best:
+                    best, place = length, start
+        return best, place
+
+    def shared_words(self, text: np.ndarray) -> int:
+        """How many of the first words of ``text`` stand together in an item: its neighbours among all suffixes tell."""
+        near = bisect_left(self.order, text.tobytes(), key=lambda i: self.words[i:i + len(text)].tobytes())
+        found = 0
+        for i in self.order[max(0, near - 1):near + 1].tolist():
+            other = self.words[i:i + len(text)]
+            differ = np.flatnonzero(other != text[:len(other)])
+            found = max(found, int(differ[0]) if len(differ) else len(other))
+        return found
+
 
 def search_blocks(rows: DataFrame, benchmark: DataFrame, window: int, id_column: str, text_column: str,
                   search: Callable[[DataFrame, BenchmarkWindows], DataFrame]) -> DataFrame:

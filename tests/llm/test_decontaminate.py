@@ -2,9 +2,11 @@ import gc
 import hashlib
 import random
 import re
+import tracemalloc
 import weakref
 
 from tessera.llm import decontaminate
+from tessera.llm.decontaminate import BenchmarkWindows
 
 
 def words_of(text):
@@ -89,3 +91,19 @@ def test_empty_tables(spark):
     assert decontaminate.contamination_report(none, items).count() == 0
     assert decontaminate.contamination_report(some, items).first().contaminated is False
     assert decontaminate.remove_contaminated(some, items).count() == 1
+
+
+def test_an_instruction_that_all_items_share_stays_small():
+    """Made-up items and documents that all hold the same 13 words, and each item's own."""
+    shared = " ".join(f"please{i}" for i in range(13))
+    items = [(f"q{i:04}", f"{shared} " + " ".join(f"own{i}x{k}" for k in range(12))) for i in range(2000)]
+    texts = [f"document {i} {shared} ends".encode() for i in range(1999)] + [f"intro {items[7][1]}".encode()]
+    tracemalloc.start()
+    found = BenchmarkWindows(items, 10).search(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+    ids = [item for item, _ in items]
+    assert all(size == 16 and hit.tolist() == list(range(2, 15)) and owners == ids and (length, at) == (13, 2)
+               for size, hit, owners, length, at in found[:-1])
+    assert found[-1][2] == ids and found[-1][3:] == (25, 1)
