@@ -24,11 +24,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from tessera.llm.components import connected_components
-from tessera.llm.slices import as_bytes, bounded, map_slices
+from tessera.llm.slices import as_bytes, map_slices
+from tessera.operators.components import connected_components
 from tessera.session import run_dir
+from tessera.sinks.tables import write_and_read
 
 SEED = 42
 #: Fingerprints that the split into parts is planned on.
@@ -201,52 +201,57 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, radius: int = 4,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each document's fingerprint ``fp`` (BIGINT) and near-duplicate component.
 
-    Returns ``doc_id``, ``fp``, ``component_id`` (the smallest id that links of at most
-    ``radius`` bits reach) and ``keep_fp``, the smallest fingerprint that the document with
-    that id has in the component.  Rows with equal ids are separate documents.  Null ids
+    Returns ``doc_id``, ``text_hash``, ``fp``, ``component_id`` (the smallest id that links of
+    at most ``radius`` bits reach) and ``keep_fp``, the smallest fingerprint that the document
+    with that id has in the component.  Rows with equal ids are separate documents.  Null ids
     count as no id: a component of such rows only has a null ``component_id``.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "simhash")
     map_slices(
-        documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), "text",
-        lambda part: [part["doc_id"], fingerprints(part["text"], shingle)], "doc_id long, fp long",
+        documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
+                         F.xxhash64(text_column).alias("text_hash")), "text",
+        lambda part: [part["doc_id"], part["text_hash"], fingerprints(part["text"], shingle)],
+        "doc_id long, text_hash long, fp long",
     ).write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
     prints.groupBy("fp").agg(F.min("doc_id").alias("least")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    roots = connected_components(near_links(distinct.select("fp"), radius))
+    roots = connected_components(near_links(distinct.select("fp"), radius), f"{folder}/components")
     rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
         "fp", "least", F.coalesce("root", "fp").alias("root"))
     first = rooted.groupBy("root").agg(
         F.min(F.struct(F.col("least").isNull(), "least", "fp")).alias("first"))
     classes = rooted.join(first, "root").select(
         "fp", F.col("first.least").alias("component_id"), F.col("first.fp").alias("keep_fp"))
-    return prints.join(classes, "fp").select("doc_id", "fp", "component_id", "keep_fp")
+    return prints.join(classes, "fp").select("doc_id", "text_hash", "fp", "component_id", "keep_fp")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 4, radius: int = 4,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each near-duplicate component, with all its columns.
 
-    The row with the smallest id stays; rows that share that id and fingerprint are copies, of which one stays.
+    The row with the smallest id stays; of rows that share that id and fingerprint, one stays.  Documents
+    are found by id and a hash of their text; only those whose id and text repeat are shuffled to remove copies.
     """
-    mark = "fingerprint_key"
+    spark = documents.sparkSession
+    mark = "document_key"
     while mark in documents.columns:
         mark += "_"
-    kept = near_duplicates(documents, shingle, radius, id_column, text_column).where(
-        F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("fp") == F.col("keep_fp"))
-    ).select(F.struct("doc_id", "fp").alias(mark)).distinct()
-
-    def with_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded(batch, text_column):
-                yield part.append_column(mark, fingerprints(part[text_column], shingle))
-
-    marked = documents.mapInArrow(with_prints, StructType([*documents.schema.fields, StructField(mark, LongType())]))
+    firsts = near_duplicates(documents, shingle, radius, id_column, text_column).where(
+        F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("fp") == F.col("keep_fp")))
+    kept = firsts.groupBy("doc_id", "fp", "text_hash").agg(F.count("*").alias("copies")).groupBy("doc_id", "fp").agg(
+        F.min(F.struct("text_hash", "copies")).alias("first"))
     # structs are equal where both hold a null id
-    keyed = marked.withColumn(mark, F.struct(F.col(id_column).alias("doc_id"), F.col(mark).alias("fp")))
-    return keyed.join(kept, mark).dropDuplicates([mark]).select(*documents.columns)
+    kept = write_and_read(spark, kept.select(F.struct("doc_id", "first.text_hash").alias(mark), "first.copies"),
+                          run_dir(spark, "first-documents"))
+    keyed = documents.withColumn(mark, F.struct(F.col(id_column).cast("long").alias("doc_id"),
+                                                F.xxhash64(text_column).alias("text_hash")))
+    left = keyed.join(kept.where("copies = 1").select(mark), mark, "left_semi")
+    repeated = kept.where("copies > 1").select(mark)
+    if not repeated.isEmpty():
+        left = left.unionByName(keyed.join(repeated, mark, "left_semi").dropDuplicates([mark]))
+    return left.select(*documents.columns)
 
 
 def near_duplicate_report(documents: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:

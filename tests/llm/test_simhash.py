@@ -4,6 +4,7 @@ import numpy as np
 import xxhash
 
 from tessera.llm import simhash
+from tessera.operators.components import connected_components
 
 
 def brute_fingerprint(text):
@@ -86,13 +87,13 @@ def test_masks_cover_every_pair_within_the_radius():
             assert any(not mask & differ for mask in masks)
 
 
-def test_large_buckets_are_split_without_losing_links(spark, monkeypatch):
+def test_large_buckets_are_split_without_losing_links(spark, monkeypatch, tmp_path):
     rng = random.Random(5)
     prints = {0}
     while len(prints) < 300:  # a chain-like cloud: each is near some other one
         prints.add(rng.choice(sorted(prints)) ^ (1 << rng.randrange(62)))
     frame = spark.createDataFrame([(p,) for p in prints], "fp long")
     monkeypatch.setattr(simhash, "BLOCK", 40)
-    roots = simhash.connected_components(simhash.near_links(frame, 4)).collect()
+    roots = connected_components(simhash.near_links(frame, 4), str(tmp_path / "work")).collect()
     assert {r.root for r in roots} == {min(prints)}
     assert len(roots) == len(prints) - 1
