@@ -19,6 +19,7 @@ from tessera.operators.rows import keep_rows
 from tessera.plans.access_logs import known_statuses, status_catalog
 from tessera.schemas import ACCESS_LINES
 from tessera.session import run_dir
+from tessera.sources.tables import stream_path
 from tessera.streaming.updates import BATCH_INTERVAL, current_rows, start_updates
 
 
@@ -50,8 +51,7 @@ def log_stream_status_class_counts(spark: SparkSession, tables: str, out: str |
     """Stream the stored ``access_lines`` table through the running counter until it
     has caught up; return the final five counts."""
     out = out or run_dir(spark, "log_stream_status_class_counts")
-    lines = (spark.readStream.schema(ACCESS_LINES)
-             .option("pathGlobFilter", "access_lines.parquet").parquet(tables))
+    lines = spark.readStream.schema(ACCESS_LINES).parquet(stream_path(tables, "access_lines"))
     query = start_class_counts(lines, status_catalog(spark, tables), out,
                                checkpoint or f"{out}/_checkpoint", available_now=True)
     query.awaitTermination()

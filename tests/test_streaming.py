@@ -105,6 +105,13 @@ def test_log_counts_over_batches_equal_batch(spark, tmp_path):
     assert seen == al.access_lines(spark, folder).count()
 
 
+def test_log_counts_of_a_table_in_several_files(spark, tmp_path):
+    lines, folder = al.access_lines(spark, data_dir("odd")), str(tmp_path)
+    lines.repartition(3).write.parquet(f"{folder}/access_lines.parquet")
+    shutil.copy(data_dir("odd") + "/status_catalog.parquet", folder)
+    assert same(sl.log_stream_status_class_counts(spark, folder), al.log_status_class_counts(spark, data_dir("odd")))
+
+
 def test_snapshot_of_an_ingest(spark, staged, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(staged, landing)
