@@ -37,6 +37,7 @@ from tessera.schemas import (DAILY_PRECIP, DAY_KEY, HOUR_KEY, MESSAGE_ORDER, REA
 from tessera.session import run_dir
 from tessera.sinks.tables import fold_batches, for_one_query, read_batches, write_batch, write_table
 from tessera.sources.feed import DEFAULT_TOPICS, stream_messages
+from tessera.sources.tables import stream_path
 from tessera.streaming.updates import BATCH_INTERVAL, current_rows, start_updates, triggered
 
 PREVIEW_ROWS = 10
@@ -224,8 +225,7 @@ def preview_log(spark: SparkSession, out: str) -> DataFrame:
 def feed_stream(spark: SparkSession, tables: str, topics: str = DEFAULT_TOPICS,
                 files_per_batch: int | None = None) -> DataFrame:
     """The stored ``weather_messages`` table of ``tables`` read as a message stream."""
-    return stream_messages(spark, tables, topics, files_per_batch=files_per_batch,
-                           name_filter="weather_messages.parquet")
+    return stream_messages(spark, stream_path(tables, "weather_messages"), topics, files_per_batch=files_per_batch)
 
 
 def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str | None):
