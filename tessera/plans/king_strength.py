@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
@@ -56,7 +56,9 @@ def king_strength(results: DataFrame, work: str) -> DataFrame:
     both = F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label")
     rows = numbered.select(met("w", "l").alias("features"), F.lit(1.0).alias("label"), F.col("n").cast("double").alias("weight")) \
         .unionByName(imagined.select("features", both, F.lit(1.0).alias("weight")))
-    model = LogisticRegression(weightCol="weight", fitIntercept=False, maxIter=1000, tol=1e-14).fit(rows)
+    # a model just fitted refers to its session, which can't always be sent to tasks; one that was loaded doesn't
+    LogisticRegression(weightCol="weight", fitIntercept=False, maxIter=1000, tol=1e-14).fit(rows).save(f"{work}/model")
+    model = LogisticRegressionModel.load(f"{work}/model")
     return model.transform(imagined).select(
         "king", "battles", "wins", F.exp(vector_to_array("rawPrediction")[1]).alias("strength"))
 

@@ -6,6 +6,9 @@ import math
 import random
 from collections import Counter
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from compare import write_tables
 from tessera.plans.king_strength import battles_king_strength, decided, king_strength
 from tessera.schemas import BATTLES
@@ -76,6 +79,13 @@ def test_swapped_sides_change_nothing_and_odd_rows_are_left_out(spark, tmp_path)
     assert first == second and {king: r[:2] for king, r in first.items()} == {"Roan": (3, 2), "Jorrel": (2, 0), "Bren": (1, 1)}
 
 
+def test_strengths_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 3}
+    check(spark, tmp_path, [("a", "b", 4), ("b", "a", 2)])
+
+
 def test_no_battles(spark, tmp_path):
     none = spark.createDataFrame([], BATTLES)
     found = king_strength(decided(none), str(tmp_path))
