@@ -74,6 +74,13 @@ def test_planted_groups_are_found_among_similar_clients(spark, tmp_path):
     assert sum(group.get(f"pair{i}-a") == f"pair{i}-a" == group.get(f"pair{i}-b") for i in range(100)) >= 95
 
 
+def test_no_table_of_clients_is_broadcast(spark, tmp_path):
+    pages = spark.range(400).selectExpr("concat('c', id % 20) AS ip", "concat('/', id div 20) AS page")
+    found = la.lookalikes(pages, str(tmp_path / "work"))
+    assert found.count() == 20
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+
+
 def test_no_clients(spark, tmp_path):
     pages = spark.createDataFrame([], "ip string, page string")
     assert la.lookalikes(pages, str(tmp_path / "work")).collect() == []
