@@ -35,6 +35,8 @@ TERM_ROWS = 3
 WORD_ROWS, PAIR_WORDS, TERM_PAIR_ROWS, PAIR_ERRORS = 20, 4096, 10, 5.0
 #: Words whose pairs a task counts.
 PAIR_BLOCK = 256
+#: Examples whose words a task holds unpacked at once.
+EXAMPLE_BLOCK = 500
 FACTORS = 4
 STEPS = 300
 #: Words whose terms a worker remembers.
@@ -127,8 +129,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_RO
         F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def terms(part: pa.RecordBatch) -> list:
-        words = [set(WORDS.findall(text.lower())) for text in as_strings(part["text"])]
-        hashed = [[[t for word in own for t in terms_of(word)] for own in words], [list(map(whole, own)) for own in words]]
+        hashed: tuple[list, list] = [], []
+        for text in as_strings(part["text"]):
+            own = set(WORDS.findall(text.lower()))
+            hashed[0].append(np.array([t for word in own for t in terms_of(word)], np.int64))
+            hashed[1].append(np.array([whole(word) for word in own], np.int64))
         return [part["doc_id"], part["toxic"], *(pa.array(h, pa.list_(pa.int64())) for h in hashed)]
 
     # at most ``rows`` short rows are broadcast
@@ -189,12 +194,20 @@ def telling_pairs(examples: DataFrame) -> np.ndarray:
     bits, toxic = b"".join(found["bits"]), found["toxic"].to_numpy(np.float32)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        has = np.unpackbits(np.frombuffer(bits, np.uint8).reshape(len(toxic), -1), axis=1, count=len(words)).astype(np.float32)
-        share = (toxic @ has) / has.sum(axis=0)
+        rows = np.frombuffer(bits, np.uint8).reshape(len(toxic), -1)
+
+        def unpacked() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for low in range(0, len(toxic), EXAMPLE_BLOCK):
+                has = np.unpackbits(rows[low:low + EXAMPLE_BLOCK], axis=1, count=len(words))
+                yield toxic[low:low + EXAMPLE_BLOCK], has.astype(np.float32)
+
+        share = sum(bad @ has for bad, has in unpacked()) / sum(has.sum(axis=0) for _, has in unpacked())
         for batch in batches:
             for start in batch["id"].to_pylist():
-                own = has[:, start:start + PAIR_BLOCK]
-                both, bad = own.T @ has, (own * toxic[:, None]).T @ has
+                both = bad = 0
+                for label, has in unpacked():
+                    own = has[:, start:start + PAIR_BLOCK]
+                    both, bad = both + own.T @ has, bad + (own * label[:, None]).T @ has
                 clear = both >= TERM_PAIR_ROWS
                 for expected in (share[start:start + PAIR_BLOCK, None], share[None]):
                     error = np.sqrt(both * expected * (1 - expected) + 1)
