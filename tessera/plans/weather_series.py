@@ -3,7 +3,12 @@ the stations nearby."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.weather import stations, weather_latest_reading
@@ -14,7 +19,9 @@ from tessera.sinks.tables import write_and_read
 
 EARTH_KM = 6371
 #: How far neighbours are looked for, one ring after the other, before all stations of the hour are asked.
-RINGS_KM = (100, 400, 1600)
+RINGS_KM = (100, 200, 400, 800, 1600)
+#: Pairs of stations that a task compares at once, or those of one station if they are more.
+PAIRS = 1 << 21
 
 
 # ---------------------------------------------------------------- missing hours
@@ -67,42 +74,78 @@ def missed_hours(reports: DataFrame) -> DataFrame:
         *HOUR_KEY, (F.col("start") + F.col("hour")).alias("at"))
 
 
-def _nearest(found: DataFrame, k: int) -> DataFrame:
-    """For each missed hour, the ``k`` nearest of the reports that ``found`` pairs it with."""
-    order = Window.partitionBy("wsid", "at").orderBy("km", "near")
-    return found.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k).groupBy(*HOUR_KEY, "at").agg(
-        F.round(F.avg("value"), 2).alias("temperature"), F.count("*").cast("int").alias("stations"),
-        F.max("km").alias("farthest_km"))
+def _candidates(asked: np.ndarray, known: np.ndarray, km: int | None) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Slices of ``asked`` with pairs, by place in the slice and in ``known``, of all points up to ``km`` apart and some others.
+
+    Cubes are as in :func:`stations_within`; the three of a column have numbers in a row.  Without ``km``, all are paired.
+    """
+    order = np.arange(len(known))
+    low, high = np.zeros((len(asked), 1), np.int64), np.full((len(asked), 1), len(known))
+    if km is not None:
+        width = (km + 1) / EARTH_KM
+        side = 2 * int(1 / width) + 7
+        number = np.array([side * side, side, 1])
+        own, cubes = ((np.floor(points / width).astype(np.int64) @ number) for points in (asked, known))
+        order = np.argsort(cubes, kind="stable")
+        columns = own[:, None] + np.array([x * side * side + y * side for x in (-1, 0, 1) for y in (-1, 0, 1)])
+        low, high = np.searchsorted(cubes[order], columns - 1), np.searchsorted(cubes[order], columns + 1, "right")
+    ends = np.cumsum((high - low).sum(axis=1))
+    start = 0
+    while start < len(asked):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PAIRS, "right")))
+        first, count = low[start:stop].ravel(), (high - low)[start:stop].ravel()
+        place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        yield slice(start, stop), np.repeat(np.arange(len(count)) // low.shape[1], count), order[place]
+        start = stop
+
+
+def _estimate(hour: pa.Table, k: int, rings: tuple[int, ...]) -> pa.Table:
+    """The missed hours among the rows of one hour, each with the mean of the ``k`` nearest reports."""
+    is_known = pc.is_valid(hour["temperature"])
+    missed, reports = hour.filter(pc.invert(is_known)), hour.filter(is_known).sort_by("wsid")
+    asked, known = (np.column_stack([rows[axis].to_numpy() for axis in "xyz"]) for rows in (missed, reports))
+    values = reports["temperature"].to_numpy()
+    mean, farthest = np.full(len(asked), np.nan), np.zeros(len(asked), np.int32)
+    stations, left = np.zeros(len(asked), np.int32), np.arange(len(asked))
+    for km in (*rings, None) if len(known) else ():
+        for part, a, b in _candidates(asked[left], known, km):
+            rows = left[part]
+            apart = np.sqrt(((asked[rows[a]] - known[b]) ** 2).sum(axis=1))
+            away = np.floor(2 * EARTH_KM * np.arcsin(np.minimum(apart / 2, 1)) + 0.5).astype(np.int32)
+            if km is not None:
+                a, b, away = (column[away <= km] for column in (a, b, away))
+            order = np.lexsort((b, away, a))
+            a, b, away = a[order], b[order], away[order]
+            nearest = np.arange(len(a)) - np.searchsorted(a, a) < k
+            a, b, away = a[nearest], b[nearest], away[nearest]
+            count = np.bincount(a, minlength=len(rows))
+            done = count == k if km is not None else count > 0
+            stations[rows[done]] = count[done]
+            mean[rows[done]] = np.bincount(a, values[b], len(rows))[done] / count[done]
+            farthest[rows[done]] = away[np.cumsum(count)[done] - 1]
+        left = left[stations[left] == 0]
+    none = stations == 0
+    return missed.select(list(HOUR_KEY)).append_column("temperature", pa.array(mean, mask=none)).append_column(
+        "stations", pa.array(stations)).append_column("farthest_km", pa.array(farthest, mask=none))
 
 
 def filled_hours(reports: DataFrame, points: DataFrame, work: str, k: int = 3,
                  rings: tuple[int, ...] = RINGS_KM) -> DataFrame:
     """Each missed hour with the mean temperature of the ``k`` nearest stations that reported then.
 
-    Neighbours are looked for in widening rings: hours that find ``k`` within one are done, and only the
-    others go on to the next.  What is left after the last has few reports nearby, and is compared with
-    all of its hour.  Each ring's hours are written to ``work``.  Of equally near stations, the smaller id
-    counts.  Hours without any other report have ``stations`` 0 and no temperature.
+    Spark brings the reports and the missed hours of each hour together, at most one row for each station, so
+    pairs of stations are never shuffled.  Neighbours are looked for in widening rings: those that find ``k``
+    within one are done, and only the others go on to the next.  What is left after the last has few reports
+    nearby, and is compared with all of its hour.  The result is written to ``work``.  Of equally near stations,
+    the smaller id counts.  Hours without any other report have ``stations`` 0 and no temperature.
     """
-    spark = reports.sparkSession
-    left = write_and_read(spark, missed_hours(reports), f"{work}/missed")
-    values = reports.select(F.col("wsid").alias("near"), "at", F.col("temperature").alias("value"))
-    done = None
-    for km in rings:
-        pairs = stations_within(points, km).withColumnRenamed("id", "wsid")
-        found = _nearest(left.join(pairs, "wsid").join(values, ["near", "at"]), k).where(F.col("stations") == k)
-        found = write_and_read(spark, found, f"{work}/within-{km}")
-        left = left.join(found, ["wsid", "at"], "left_anti")
-        done = found if done is None else done.unionByName(found)
-    place = F.struct("x", "y", "z")
-    at_hour = values.join(points.select(F.col("id").alias("near"), place.alias("b")), "near")
-    asked = left.join(points.select(F.col("id").alias("wsid"), place.alias("a")), "wsid")
-    far = asked.join(at_hour, "at").where(F.col("near") != F.col("wsid")).withColumn("km", _kilometres("a", "b"))
-    found = _nearest(far, k)
-    rest = left.join(found.drop("year", "month", "day", "hour"), ["wsid", "at"], "left").withColumn(
-        "stations", F.coalesce("stations", F.lit(0)))
-    rest = rest if done is None else done.unionByName(rest)
-    return rest.select(*HOUR_KEY, "temperature", "stations", "farthest_km")
+    rows = reports.select(*HOUR_KEY, "at", "temperature").unionByName(
+        missed_hours(reports).withColumn("temperature", F.lit(None).cast("double")))
+    placed = rows.join(points.withColumnRenamed("id", "wsid"), "wsid")
+    schema = reports.select(*HOUR_KEY, "temperature", F.lit(0).alias("stations"), F.lit(0).alias("farthest_km")).schema
+    names = [f"{field.name} {field.dataType.simpleString()}" for field in schema]
+    found = placed.groupBy("at").applyInArrow(lambda hour: _estimate(hour, k, rings), ", ".join(names))
+    return write_and_read(reports.sparkSession, found.withColumn("temperature", F.round("temperature", 2)), f"{work}/filled")
 
 
 def weather_filled_hours(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.operators.as_of import greatest_before
@@ -86,6 +87,19 @@ def test_missing_hours_come_from_the_nearest_stations(spark, tmp_path):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_neighbours_are_looked_for_in_bounded_slices(monkeypatch):
+    rng = np.random.default_rng(4)
+    asked, known = (p / np.linalg.norm(p, axis=1)[:, None] for p in (rng.normal(size=(n, 3)) for n in (60, 80)))
+    monkeypatch.setattr(s, "PAIRS", 200)
+    for km in (1500, None):
+        found = set()
+        for part, a, b in s._candidates(asked, known, km):
+            assert len(a) <= 200
+            found |= set(zip((a + part.start).tolist(), b.tolist()))
+        apart = 2 * s.EARTH_KM * np.arcsin(np.linalg.norm(asked[:, None] - known, axis=2) / 2)
+        assert found >= set(zip(*(i.tolist() for i in np.nonzero(apart <= (km or 99_999)))))
+
+
 def test_spikes_are_odd_and_do_not_move_the_median(spark):
     values = [10.0 + i % 3 for i in range(20)] + [99.0, -9999.0, float("nan"), float("inf")]
     rows = [reading("a", dt.datetime(2000 + i, 5, 1, 6), v) for i, v in enumerate(values)]
