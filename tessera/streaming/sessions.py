@@ -13,7 +13,7 @@ apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,12 +47,17 @@ def session_batch(batch: DataFrame, batch_id: int, out: str, gap: int, max_delay
         counted = counted.groupBy(*SLOT).agg(F.min("first").alias("first"), F.max("last").alias("last"),
                                              F.sum("requests").alias("requests"), F.sum("errors").alias("errors")).persist()
         try:
-            slots = visit_starts(counted, gap)
-            ends = slots.groupBy(*VISITOR, "start").agg(F.max("last").alias("end"))
-            over = F.coalesce(F.col("end") + gap < F.lit(newest).cast("long") - max_delay, F.lit(False))
-            dated = counted.join(slots.drop("last").join(ends, [*VISITOR, "start"]), [*VISITOR, "slot"])
-            write_batch(sum_visits(dated.where(over)), f"{out}/visits", batch_id)
-            write_batch(dated.where(~over).select(*SLOT, "first", "last", "requests", "errors"), f"{out}/open", batch_id)
+            # a visit's slots are together already, so its end needs no further shuffle
+            end = F.max("last").over(Window.partitionBy(*VISITOR, "start"))
+            over = F.coalesce(end + gap < F.lit(newest).cast("long") - max_delay, F.lit(False))
+            slots = visit_starts(counted, gap).select(*VISITOR, "slot", "start", over.alias("over"))
+            dated = counted.join(slots, [*VISITOR, "slot"]).persist()
+            try:
+                write_batch(sum_visits(dated.where("over")), f"{out}/visits", batch_id)
+                write_batch(dated.where("not over").select(*SLOT, "first", "last", "requests", "errors"),
+                            f"{out}/open", batch_id)
+            finally:
+                dated.unpersist()
         finally:
             counted.unpersist()
         write_batch(spark.createDataFrame([(newest,)], "newest long").coalesce(1), f"{out}/clock", batch_id)

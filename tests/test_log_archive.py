@@ -96,3 +96,9 @@ def test_counts_per_request_status_client_and_hour(spark, tmp_path):
         ("2024-01-01 01:00:00", "server_error", "1")]
     assert {tuple(r) for r in al.log_observed_counters(spark, folder).collect()} == {
         ("info", 0), ("success", 2), ("redirect", 0), ("client_error", 1), ("server_error", 1)}
+
+
+def test_the_time_of_a_line_is_worked_out_once(spark):
+    rows = la.requests(spark.createDataFrame([], ACCESS_LINES), la.VISIT_FIELDS)
+    plan = rows.where(F.rand() < 2)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("make_timestamp(") == 1
