@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,8 @@ EARTH_KM = 6371
 RINGS_KM = (100, 200, 400, 800, 1600)
 #: Pairs of stations that a task compares at once, or those of one station if they are more.
 PAIRS = 1 << 21
+#: Estimated hours that a task hands back at once.
+BATCH_ROWS = 1 << 16
 
 
 # ---------------------------------------------------------------- missing hours
@@ -66,14 +67,6 @@ def temperature_reports(readings: DataFrame, points: DataFrame) -> DataFrame:
     return known.where(F.col("at").isNotNull()).join(points.select(F.col("id").alias("wsid")), "wsid", "left_semi")
 
 
-def missed_hours(reports: DataFrame) -> DataFrame:
-    """The hours without a report of each station-day that has one: the key and ``at``."""
-    days = reports.groupBy(*DAY_KEY).agg(F.collect_set("hour").alias("seen"), F.min(F.col("at") - F.col("hour")).alias("start"))
-    every = F.sequence(F.lit(0), F.lit(23))
-    return days.select(*DAY_KEY, F.explode(F.array_except(every, "seen")).alias("hour"), "start").select(
-        *HOUR_KEY, (F.col("start") + F.col("hour")).alias("at"))
-
-
 def _candidates(asked: np.ndarray, known: np.ndarray, km: int | None) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Slices of ``asked`` with pairs, by place in the slice and in ``known``, of all points up to ``km`` apart and some others.
 
@@ -99,12 +92,9 @@ def _candidates(asked: np.ndarray, known: np.ndarray, km: int | None) -> Iterato
         start = stop
 
 
-def _estimate(hour: pa.Table, k: int, rings: tuple[int, ...]) -> pa.Table:
-    """The missed hours among the rows of one hour, each with the mean of the ``k`` nearest reports."""
-    is_known = pc.is_valid(hour["temperature"])
-    missed, reports = hour.filter(pc.invert(is_known)), hour.filter(is_known).sort_by("wsid")
-    asked, known = (np.column_stack([rows[axis].to_numpy() for axis in "xyz"]) for rows in (missed, reports))
-    values = reports["temperature"].to_numpy()
+def _nearest_means(asked: np.ndarray, known: np.ndarray, values: np.ndarray, k: int,
+                   rings: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each point of ``asked``, the mean of ``values`` at the ``k`` nearest of ``known``, their number and the greatest distance."""
     mean, farthest = np.full(len(asked), np.nan), np.zeros(len(asked), np.int32)
     stations, left = np.zeros(len(asked), np.int32), np.arange(len(asked))
     for km in (*rings, None) if len(known) else ():
@@ -124,28 +114,59 @@ def _estimate(hour: pa.Table, k: int, rings: tuple[int, ...]) -> pa.Table:
             mean[rows[done]] = np.bincount(a, values[b], len(rows))[done] / count[done]
             farthest[rows[done]] = away[np.cumsum(count)[done] - 1]
         left = left[stations[left] == 0]
-    none = stations == 0
-    return missed.select(list(HOUR_KEY)).append_column("temperature", pa.array(mean, mask=none)).append_column(
-        "stations", pa.array(stations)).append_column("farthest_km", pa.array(farthest, mask=none))
-
-
-def filled_hours(reports: DataFrame, points: DataFrame, work: str, k: int = 3,
-                 rings: tuple[int, ...] = RINGS_KM) -> DataFrame:
+    return mean, stations, farthest
+
+
+def _estimate(day: pa.Table, k: int, rings: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+    """The missed hours of one day's stations, each with the mean of the ``k`` nearest reports, station by station."""
+    day = day.sort_by("wsid").combine_chunks()
+    places = np.column_stack([day[axis].to_numpy() for axis in "xyz"])
+    seen = day["seen"].chunk(0)
+    reports, station = seen.flatten(), np.repeat(np.arange(len(day)), seen.value_lengths().to_numpy())
+    values = np.full((len(day), 24), np.nan)
+    values[station, reports.field("hour").to_numpy()] = reports.field("temperature").to_numpy()
+    missed = np.isnan(values)
+    mean, stations, farthest = values.copy(), np.zeros(values.shape, np.int32), np.zeros(values.shape, np.int32)
+    for hour in range(24):
+        asked, known = missed[:, hour], ~missed[:, hour]
+        mean[asked, hour], stations[asked, hour], farthest[asked, hour] = _nearest_means(
+            places[asked], places[known], values[known, hour], k, rings)
+    station, hour = np.nonzero(missed)
+    for start in range(0, len(station), BATCH_ROWS):
+        at = station[start:start + BATCH_ROWS], hour[start:start + BATCH_ROWS]
+        none = stations[at] == 0
+        rows = day.select(list(DAY_KEY)).take(pa.array(at[0])).append_column("hour", pa.array(at[1].astype(np.int32)))
+        rows = rows.append_column("temperature", pa.array(mean[at], mask=none)).append_column(
+            "stations", pa.array(stations[at])).append_column("farthest_km", pa.array(farthest[at], mask=none))
+        yield from rows.combine_chunks().to_batches()
+
+
+def estimated_hours(reports: DataFrame, points: DataFrame, k: int = 3, rings: tuple[int, ...] = RINGS_KM) -> DataFrame:
     """Each missed hour with the mean temperature of the ``k`` nearest stations that reported then.
 
-    Spark brings the reports and the missed hours of each hour together, at most one row for each station, so
-    pairs of stations are never shuffled.  Neighbours are looked for in widening rings: those that find ``k``
-    within one are done, and only the others go on to the next.  What is left after the last has few reports
-    nearby, and is compared with all of its hour.  The result is written to ``work``.  Of equally near stations,
+    A station's reports of a day travel as one row, and Spark brings the stations of each day together.  Missed
+    hours are only made there, so neither they nor pairs of stations are ever shuffled.  Neighbours are looked for
+    in widening rings: those that find ``k`` within one are done, and only the others go on to the next.  What is
+    left after the last has few reports nearby, and is compared with all of its hour.  Of equally near stations,
     the smaller id counts.  Hours without any other report have ``stations`` 0 and no temperature.
     """
-    rows = reports.select(*HOUR_KEY, "at", "temperature").unionByName(
-        missed_hours(reports).withColumn("temperature", F.lit(None).cast("double")))
-    placed = rows.join(points.withColumnRenamed("id", "wsid"), "wsid")
+    days = reports.groupBy(*DAY_KEY).agg(F.min(F.col("at") - F.col("hour")).alias("start"),
+                                         F.collect_list(F.struct("hour", "temperature")).alias("seen"))
+    placed = days.join(points.withColumnRenamed("id", "wsid"), "wsid")
     schema = reports.select(*HOUR_KEY, "temperature", F.lit(0).alias("stations"), F.lit(0).alias("farthest_km")).schema
     names = [f"{field.name} {field.dataType.simpleString()}" for field in schema]
-    found = placed.groupBy("at").applyInArrow(lambda hour: _estimate(hour, k, rings), ", ".join(names))
-    return write_and_read(reports.sparkSession, found.withColumn("temperature", F.round("temperature", 2)), f"{work}/filled")
+
+    def estimate(day: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _estimate(pa.Table.from_batches(day), k, rings)
+
+    found = placed.groupBy("start").applyInArrow(estimate, ", ".join(names))
+    return found.withColumn("temperature", F.round("temperature", 2))
+
+
+def filled_hours(reports: DataFrame, points: DataFrame, work: str, k: int = 3,
+                 rings: tuple[int, ...] = RINGS_KM) -> DataFrame:
+    """The :func:`estimated_hours`, written to ``work``."""
+    return write_and_read(reports.sparkSession, estimated_hours(reports, points, k, rings), f"{work}/filled")
 
 
 def weather_filled_hours(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
@@ -202,7 +223,7 @@ def weather_clean_series(spark: SparkSession, tables: str, out: str | None = Non
     odd = write_and_read(spark, odd_readings(latest), f"{out}/quarantine").where(F.col("measure") == "temperature")
     measured = temperature_reports(latest, points).join(odd.select(*HOUR_KEY), list(HOUR_KEY), "left_anti")
     measured = write_and_read(spark, measured, f"{work}/measured")
-    estimated = filled_hours(measured, points, work, k)
+    estimated = estimated_hours(measured, points, k)
     series = measured.select(*HOUR_KEY, "temperature", F.lit("measured").alias("origin")).unionByName(
         estimated.select(*HOUR_KEY, "temperature", F.lit("estimated").alias("origin")))
     return write_and_read(spark, series, f"{out}/series")

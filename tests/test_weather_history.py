@@ -87,6 +87,17 @@ def test_missing_hours_come_from_the_nearest_stations(spark, tmp_path):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_missing_hours_are_not_shuffled(spark):
+    """The reports of a station's day are one row when stations are brought together."""
+    points = s.located(spark.createDataFrame([(i, i, None, None, 1.0, x, None) for i, x in (("a", 1.0), ("b", 2.0))], STATIONS))
+    rows = [reading(i, START + dt.timedelta(hours=hour), 1.0 * hour) for i, hour in (("a", 0), ("a", 5), ("b", 5), ("b", 7))]
+    known = s.temperature_reports(spark.createDataFrame(rows, READING), points)
+    filled = s.estimated_hours(known, points)
+    assert filled.count() == 44
+    grouped = filled._jdf.queryExecution().optimizedPlan().toString().partition("FlatMapGroupsInArrow")[2]
+    assert "collect_list" in grouped and "Generate" not in grouped and "Union" not in grouped
+
+
 def test_neighbours_are_looked_for_in_bounded_slices(monkeypatch):
     rng = np.random.default_rng(4)
     asked, known = (p / np.linalg.norm(p, axis=1)[:, None] for p in (rng.normal(size=(n, 3)) for n in (60, 80)))
