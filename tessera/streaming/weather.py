@@ -47,11 +47,20 @@ COMPACT_EVERY = 900
 
 # ---------------------------------------------------------------- fan-out ingest
 
+def checked_messages(batch: DataFrame) -> DataFrame:
+    """The messages of a micro-batch with their parsed fields and ``reason`` (NULL when valid).
+
+    Only rejects keep their ``line``, so the texts of all other messages are not held with them.
+    """
+    checked = wp.classify(wp.message_values(batch))
+    return checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, out: str,
                  preview_rows: int = PREVIEW_ROWS) -> None:
     """Process one micro-batch: parse once, write readings, daily partial sums and
     rejects to their ``batch_id`` folders, then print up to ``preview_rows`` readings."""
-    checked = wp.classify(wp.message_values(batch)).persist()
+    checked = checked_messages(batch).persist()
     try:
         readings = checked.where(F.col("reason").isNull()).select(
             *MESSAGE_ORDER, *READING_COLUMNS)
@@ -81,6 +90,8 @@ def start_ingest(messages: DataFrame, out: str, checkpoint: str,
     batches the job runs :func:`compact`, so that a read never opens many more folders.
     """
     def work(batch: DataFrame, batch_id: int) -> None:
+        # A batch is held for three writes only, so packing it costs more than it saves.  The session is the query's own.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         ingest_batch(batch, batch_id, out, preview_rows)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(batch.sparkSession, out)

@@ -11,7 +11,7 @@ import pytest
 from compare import data_dir
 from tessera.plans import access_logs as al
 from tessera.plans import weather as w
-from tessera.schemas import ACCESS_LINES, HOUR_KEY, MESSAGE_ORDER
+from tessera.schemas import ACCESS_LINES, HOUR_KEY, MESSAGE_ORDER, MESSAGES
 from tessera.sinks.tables import read_batches
 from tessera.sources.feed import read_messages, stream_messages
 from tessera.streaming import logs as sl
@@ -54,6 +54,14 @@ def test_ingest_over_batches_equals_batch(spark, staged, tmp_path):
                 w.reject_messages(w.weather_message_values(spark, folder)))
 
 
+def test_only_rejects_keep_their_line_while_a_batch_is_held(spark):
+    # made-up messages
+    lines = ["a,2024,1,1,0,1.0,1.0,1000.0,90,1.0,2,0.5,0.0", "a,2024,1,1"]
+    batch = spark.createDataFrame([("t", 0, i, None, None, line.encode()) for i, line in enumerate(lines)], MESSAGES)
+    held = sw.checked_messages(batch).orderBy("msg_offset").collect()
+    assert [(row.line, row.reason) for row in held] == [(None, None), ("a,2024,1,1", "too_few_fields")]
+
+
 def test_restart_after_uncommitted_batch_counts_once(spark, staged, tmp_path):
     landing, out, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
     for part in (staged[:2], staged[2:]):
